@@ -112,3 +112,37 @@ def severity3(value: Column, critical: Column, warning: Column, ok: str = "OK")
     return (
         F.when(critical, F.lit("CRITICAL")).when(warning, F.lit("WARNING")).otherwise(F.lit(ok))
     )
+
+
+def clean(c: str | Column) -> Column:
+    """A numeric value as a double, with NaN turned into NULL."""
+    return nan_to_null(col(c).cast("double"))
+
+
+def first_argmax_desc(arr: str | Column) -> Column:
+    """Alias of :func:`argmax`, kept for readability at call sites on probabilities."""
+    return argmax(arr)
+
+
+def stack(cols: list[str], value_expr=None, name_col: str = "column", value_col: str = "value") -> Column:
+    """An array of (name, value) structs; ``inline`` turns it into long form.
+
+    ``value_expr`` maps a column name to the value expression (default: the column
+    cast to double with NaN as NULL).
+    """
+    value_expr = value_expr or (lambda c: clean(c))
+    return F.array(
+        *[F.struct(F.lit(c).alias(name_col), value_expr(c).alias(value_col)) for c in cols]
+    )
+
+
+def pop_var_from_sums(n: Column, s: Column, ss: Column) -> Column:
+    """Population variance from count, sum and sum of squares (NULL when n is 0)."""
+    mean = s / n
+    return F.when(n > 0, F.greatest(ss / n - mean * mean, F.lit(0.0)))
+
+
+def sample_sd_from_sums(n: Column, s: Column, ss: Column) -> Column:
+    mean = s / n
+    var = (ss - n * mean * mean) / (n - 1)
+    return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
