@@ -103,56 +103,43 @@ def low_variance(df: DataFrame, cols: list[str], constant: float = 1e-10, warnin
     )
 
 
-def _pair_corr(a: str, b: str):
-    x, y = clean(a), clean(b)
-    both = x.isNotNull() & y.isNotNull()
-    xs, ys = F.when(both, x), F.when(both, y)
-    cov = F.covar_pop(xs, ys)
-    sx, sy = F.stddev_pop(xs), F.stddev_pop(ys)
-    return F.when((sx > 0) & (sy > 0), cov / (sx * sy)), sx
+def _pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(a, b, x, y): one row per input row and column pair, values as doubles."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), clean(a).alias("x"), clean(b).alias("y"))
+        for a, b in pairs
+    ])))
 
 
-def correlated_pairs(df: DataFrame, cols: list[str], threshold: float = 0.85, severe: float = 0.95) -> DataFrame:
-    """Pearson r of every feature pair over complete pairs; keep abs(r) > threshold.
+def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """a, b, r (Pearson over rows where both are present), sd_a over those rows.
 
-    All pairs go into one aggregation; above ~50 columns the pair count grows
-    quadratically and ``pyspark.ml.stat.Correlation`` on a vector column is the
-    better tool.
+    Long form keeps the expression size constant in the number of pairs, and
+    the aggregation keyed by pair is partially aggregated before the shuffle.
+    ``corr`` skips rows where either value is NULL; a constant side gives NULL.
     """
-    pairs = list(combinations(cols, 2))
-    agg = df.agg(*[_pair_corr(a, b)[0].alias(f"{a}\u0001{b}") for a, b in pairs])
-    long = agg.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"`{a}\u0001{b}`").alias("r"))
-                    for a, b in pairs
-                ]
-            )
-        )
-    )
-    return long.where(F.abs("r") > threshold).select(
+    long = _pairs_long(df, pairs).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("a", "b").agg(F.corr("x", "y").alias("_r"), F.stddev_pop("x").alias("sd_a"),
+                                     F.stddev_pop("y").alias("sd_b"))
+    r = F.when((F.col("sd_a") > 0) & (F.col("sd_b") > 0) & ~F.isnan("_r"), F.col("_r"))
+    return agg.select("a", "b", r.alias("r"), "sd_a")
+
+
+def correlated_pairs(df: DataFrame, cols: list[str], threshold: float = 0.85, severe: float = 0.95) -> DataFrame:
+    """Pearson r of every feature pair over complete pairs; keep abs(r) > threshold."""
+    stats = _pair_stats(df, list(combinations(cols, 2)))
+    return stats.where(F.abs("r") > threshold).select(
         "a", "b", "r", F.when(F.abs("r") > severe, "CRITICAL").otherwise("WARNING").alias("severity")
     )
 
 
 def target_correlation(df: DataFrame, cols: list[str], target: str, leak: float = 0.95, min_sd: float = 1e-10) -> DataFrame:
     """Features ranked by abs(Pearson r) with the target; leakage above ``leak``."""
-    exprs = []
-    for c in cols:
-        r, sx = _pair_corr(c, target)
-        exprs += [r.alias(f"r_{c}"), sx.alias(f"s_{c}")]
-    agg = df.agg(*exprs)
-    long = agg.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(c).alias("column"), F.col(f"r_{c}").alias("r"), F.col(f"s_{c}").alias("sd")) for c in cols]
-            )
-        )
-    ).where(F.col("sd") >= min_sd)
-    w = Window.orderBy(F.abs("r").desc(), F.col("column").asc())
-    return long.select(
-        "column", "r", F.row_number().over(w).alias("rank"), (F.abs("r") > leak).alias("leak")
+    stats = _pair_stats(df, [(c, target) for c in cols]).where(F.col("sd_a") >= min_sd)
+    # One row per feature: the ranking window runs over the feature table only.
+    w = Window.orderBy(F.abs("r").desc_nulls_last(), F.col("a").asc())
+    return stats.select(
+        F.col("a").alias("column"), "r", F.row_number().over(w).alias("rank"), (F.abs("r") > leak).alias("leak")
     )
 
 

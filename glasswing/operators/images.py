@@ -174,36 +174,39 @@ def intensity_histogram(chw: DataFrame, bins: int = 20) -> DataFrame:
     return out.withColumn("verdict", verdict)
 
 
-def average_hash(chw: DataFrame, size: int = 8) -> Column:
-    """64-bit average hash: grey, bilinear resize to size x size with corners
-    aligned, one bit per cell above the cell mean, first cell most significant."""
-    h, w = F.col("height"), F.col("width")
-    g = F.col("_g")
-
-    def at(r, c):
-        return F.element_at(g, (r * w + c + 1).cast("int"))
-
-    def cell(k):
-        r, c = F.floor(k / size), k % size
-        y = r * (h - 1) / (size - 1)
-        x = c * (w - 1) / (size - 1)
-        y0, x0 = F.floor(y).cast("int"), F.floor(x).cast("int")
-        y1, x1 = F.least(y0 + 1, h - 1), F.least(x0 + 1, w - 1)
-        wy, wx = y - y0, x - x0
-        return ((1 - wy) * (1 - wx) * at(y0, x0) + (1 - wy) * wx * at(y0, x1)
-                + wy * (1 - wx) * at(y1, x0) + wy * wx * at(y1, x1))
-
-    cells = F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)), cell)
-    return cells
-
-
-def near_duplicates(chw: DataFrame) -> DataFrame:
-    g = chw.select("image_id", "height", "width", grey(chw).alias("_g"))
-    cells = g.select("image_id", average_hash(g).alias("cells"))
-    mean = F.aggregate("cells", F.lit(0.0), lambda a, v: a + v) / F.size("cells")
-    bits = F.transform("cells", lambda v: F.when(v > F.col("_m"), F.lit(1)).otherwise(F.lit(0)).cast("long"))
-    hashed = cells.select("image_id", "cells", mean.alias("_m")).select(
-        "image_id", F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: F.shiftleft(a, 1).bitwiseOR(b)).alias("hash")
+def near_duplicates(chw: DataFrame, size: int = 8) -> DataFrame:
+    """Images grouped by equal 64-bit average hash.
+
+    The hash is grey (channel mean), a bilinear resize to size x size with
+    corners aligned (cell (r, c) samples y = r(H-1)/(size-1), x = c(W-1)/(size-1)),
+    then one bit per cell above the mean of the cells, read row by row with
+    the first cell most significant, as a signed 64-bit integer.  It is
+    computed with numpy over Arrow batches; only (id, hash) pairs are shuffled.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def hashes(batches):
+        for b in batches:
+            out = np.zeros(len(b), dtype=np.int64)
+            for i, (c, h, w, px) in enumerate(zip(b["channels"], b["height"], b["width"], b["pixels"])):
+                g = np.asarray(px, dtype=np.float64).reshape(int(c), int(h), int(w)).mean(axis=0)
+                y = np.arange(size) * (h - 1) / (size - 1)
+                x = np.arange(size) * (w - 1) / (size - 1)
+                y0, x0 = np.floor(y).astype(int), np.floor(x).astype(int)
+                y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
+                wy, wx = (y - y0)[:, None], (x - x0)[None, :]
+                cells = ((1 - wy) * (1 - wx) * g[np.ix_(y0, x0)] + (1 - wy) * wx * g[np.ix_(y0, x1)]
+                         + wy * (1 - wx) * g[np.ix_(y1, x0)] + wy * wx * g[np.ix_(y1, x1)]).ravel()
+                bits = (cells > cells.mean()).astype(np.uint64)
+                v = np.uint64(0)
+                for bit in bits:
+                    v = (v << np.uint64(1)) | bit
+                out[i] = v.astype(np.int64)
+            yield pd.DataFrame({"image_id": b["image_id"], "hash": out})
+
+    hashed = chw.select("image_id", "channels", "height", "width", "pixels").mapInPandas(
+        hashes, "image_id bigint, hash bigint"
     )
     groups = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("image_id")).alias("image_ids"))
     totals = groups.agg((F.sum("n") - F.count(F.lit(1))).cast("long").alias("duplicates"), F.lit(1).alias("_j"))
