@@ -186,3 +186,171 @@ def housing_prepare(spark: SparkSession, root: str, out: str | None = None) -> D
     path = out or scratch_path(spark, "housing_prepared")
     prepared_housing(spark, root).write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the tests compare each job with its statement.
+
+_DISTINCT = "h AS (SELECT DISTINCT ON (tract_id) * FROM housing)"
+
+
+def _isnan(c: str) -> str:
+    # DuckDB may fold isnan() to false from Parquet column statistics, so test the text form.
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN {_isnan(c)} THEN NULL ELSE {c} END"
+
+
+MISSING_VALUES_SQL = f"""
+WITH {_DISTINCT},
+counts AS (
+  {" UNION ALL ".join(
+      f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL"
+      + (f" OR {_isnan(c)}" if c in NUMERIC else "") + ") AS n FROM h"
+      for c in COLUMNS[1:])}
+)
+SELECT "column", n, 100.0 * n / (SELECT count(*) FROM h) AS pct,
+       CASE WHEN 100.0 * n / (SELECT count(*) FROM h) > 30 THEN 'CRITICAL' ELSE 'WARNING' END AS severity
+FROM counts WHERE n > 0
+"""
+
+TARGET_SUMMARY_SQL = f"""
+WITH {_DISTINCT},
+v AS (SELECT {_num(TARGET)} AS x FROM h WHERE {_num(TARGET)} IS NOT NULL),
+m AS (SELECT count(*) AS n, min(x) AS mn, max(x) AS mx, avg(x) AS mean, stddev_pop(x) AS sd,
+             median(x) AS med FROM v),
+k AS (SELECT avg(power(x - (SELECT mean FROM m), 3)) AS m3 FROM v)
+SELECT n, mn AS min, mx AS max, mean, sd, med AS median,
+       m3 / (power(sd, 3) + 1e-9) AS skew,
+       CASE WHEN abs(m3 / (power(sd, 3) + 1e-9)) > 2 THEN 'WARNING' ELSE 'OK' END AS severity
+FROM m, k
+"""
+
+LOW_VARIANCE_SQL = f"""
+WITH {_DISTINCT},
+v AS ({" UNION ALL ".join(f"SELECT '{c}' AS \"column\", var_pop({_num(c)}) AS var FROM h" for c in FEATURES)})
+SELECT "column", var,
+       CASE WHEN var IS NULL THEN NULL WHEN var < 1e-10 THEN 'CRITICAL' WHEN var < 0.01 THEN 'WARNING'
+            ELSE 'OK' END AS severity
+FROM v
+"""
+
+CORRELATED_PAIRS_SQL = f"""
+WITH {_DISTINCT},
+p AS ({" UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, corr({_num(a)}, {_num(b)}) AS r, "
+    f"stddev_pop({_num(a)}) FILTER (WHERE {_num(b)} IS NOT NULL) AS sa, "
+    f"stddev_pop({_num(b)}) FILTER (WHERE {_num(a)} IS NOT NULL) AS sb FROM h"
+    for i, a in enumerate(FEATURES) for b in FEATURES[i + 1:])})
+SELECT a, b, r, CASE WHEN abs(r) > 0.95 THEN 'CRITICAL' ELSE 'WARNING' END AS severity
+FROM p WHERE sa > 0 AND sb > 0 AND abs(r) > 0.85
+"""
+
+TARGET_CORRELATION_SQL = f"""
+WITH {_DISTINCT},
+p AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", corr({_num(c)}, {_num(TARGET)}) AS r, "
+    f"stddev_pop({_num(c)}) FILTER (WHERE {_num(TARGET)} IS NOT NULL) AS sd FROM h"
+    for c in FEATURES)})
+SELECT "column", r, CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, "column") AS INTEGER) AS rank,
+       abs(r) > 0.95 AS leak
+FROM p WHERE sd >= 1e-10
+"""
+
+SIZE_ADEQUACY_SQL = f"""
+WITH {_DISTINCT}, n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM h)
+SELECT 'rows' AS measure, n AS value,
+       CASE WHEN n < 100 THEN 'CRITICAL' WHEN n < 500 THEN 'WARNING' ELSE 'OK' END AS severity FROM n
+UNION ALL
+SELECT 'rows_per_feature', n / 9,
+       CASE WHEN n / 9 < 5 THEN 'CRITICAL' WHEN n / 9 < 10 THEN 'NOTE' ELSE 'OK' END FROM n
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+WITH g AS (SELECT count(*) AS c FROM housing GROUP BY {", ".join(c for c in COLUMNS if c != KEY)}),
+t AS (SELECT sum(c) AS n, count(*) AS d FROM g)
+SELECT CAST(n AS BIGINT) AS n, CAST(n - d AS BIGINT) AS duplicates, 100.0 * (n - d) / n AS pct,
+       CASE WHEN 100.0 * (n - d) / n > 10 THEN 'CRITICAL' WHEN n - d > 0 THEN 'WARNING' ELSE 'OK' END AS severity
+FROM t
+"""
+
+ZSCORE_OUTLIERS_SQL = f"""
+WITH {_DISTINCT},
+l AS ({" UNION ALL ".join(f"SELECT '{c}' AS \"column\", {_num(c)} AS x FROM h" for c in FEATURES)}),
+s AS (SELECT "column", avg(x) AS m, stddev_pop(x) AS sd FROM l WHERE x IS NOT NULL GROUP BY "column")
+SELECT l."column", count(*) FILTER (WHERE abs(x - m) / sd > 3.5) AS n, max(abs(x - m) / sd) AS max_z,
+       CASE WHEN count(*) FILTER (WHERE abs(x - m) / sd > 3.5) > 0 THEN 'WARNING' ELSE 'OK' END AS severity
+FROM l JOIN s USING ("column") WHERE x IS NOT NULL AND sd >= 1e-10 GROUP BY l."column"
+"""
+
+LABEL_ENCODING_SQL = """
+SELECT ocean_proximity AS level, CAST(row_number() OVER (ORDER BY ocean_proximity) - 1 AS INTEGER) AS code,
+       count(*) AS n
+FROM housing WHERE ocean_proximity IS NOT NULL GROUP BY ocean_proximity
+"""
+
+STANDARDIZE_SQL = f"""
+WITH {_DISTINCT},
+s AS (SELECT {", ".join(f"avg({_num(c)}) AS m_{c}, stddev_pop({_num(c)}) AS s_{c}" for c in FEATURES)}
+      FROM h WHERE tract_id % 5 != 0)
+SELECT tract_id, CASE WHEN tract_id % 5 = 0 THEN 'test' ELSE 'train' END AS split,
+       {", ".join(f"({_num(c)} - m_{c}) / CASE WHEN s_{c} = 0 THEN 1 ELSE s_{c} END AS {c}" for c in FEATURES)}
+FROM h, s
+"""
+
+CATEGORY_TARGET_STATS_SQL = f"""
+WITH {_DISTINCT},
+s AS (SELECT ocean_proximity AS level, count(*) AS n, avg({TARGET}) AS mean FROM h
+      WHERE tract_id % 5 != 0 AND ocean_proximity IS NOT NULL AND {_num(TARGET)} IS NOT NULL
+      GROUP BY ocean_proximity)
+SELECT level, n, mean, CAST(row_number() OVER (ORDER BY mean DESC, level) AS INTEGER) AS rank FROM s
+"""
+
+TARGET_ENCODING_SQL = f"""
+WITH {_DISTINCT},
+t AS (SELECT * FROM h WHERE tract_id % 5 != 0 AND ocean_proximity IS NOT NULL AND {_num(TARGET)} IS NOT NULL),
+s AS (SELECT ocean_proximity AS level, avg({TARGET}) AS mean FROM t GROUP BY ocean_proximity),
+g AS (SELECT avg({TARGET}) AS gmean FROM t)
+SELECT h.tract_id, h.ocean_proximity AS level, coalesce(s.mean, g.gmean) AS encoded, s.mean IS NULL AS unseen
+FROM h LEFT JOIN s ON h.ocean_proximity = s.level, g
+"""
+
+ORDERED_TARGET_ENCODING_SQL = f"""
+WITH {_DISTINCT},
+t AS (SELECT tract_id, ocean_proximity AS level, {TARGET} AS y FROM h
+      WHERE tract_id % 5 != 0 AND {_num(TARGET)} IS NOT NULL),
+p AS (SELECT avg(y) AS prior FROM t),
+w AS (SELECT tract_id, level,
+             count(*) OVER (PARTITION BY level ORDER BY tract_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS e,
+             coalesce(sum(y) OVER (PARTITION BY level ORDER BY tract_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS s
+      FROM t)
+SELECT tract_id, level, CAST(e AS BIGINT) AS earlier, (s + prior) / (e + 1) AS encoded FROM w, p
+"""
+
+TASK_INFERENCE_SQL = f"""
+WITH {_DISTINCT},
+d AS (
+  SELECT 'tract_id' AS "column", 'bigint' AS data_type, count(DISTINCT tract_id) AS n, 'integer' AS kind FROM h
+  {"".join(f" UNION ALL SELECT '{c}', 'double', count(DISTINCT {_num(c)}), 'float' FROM h" for c in NUMERIC)}
+  UNION ALL SELECT 'ocean_proximity', 'string', count(DISTINCT ocean_proximity), 'string' FROM h
+)
+SELECT "column", data_type, n AS n_distinct,
+       CASE WHEN n <= 20 AND kind IN ('integer', 'string') THEN 'classification' ELSE 'regression' END AS task
+FROM d
+"""
+
+VALUE_HISTOGRAM_SQL = f"""
+WITH {_DISTINCT},
+v AS (SELECT median_income AS x FROM h WHERE {_num("median_income")} IS NOT NULL
+      AND NOT isinf(median_income)),
+r AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+b AS (SELECT least(CAST(floor((x - lo) / ((hi - lo) / 10)) AS INTEGER), 9) AS bin FROM v, r),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT CAST(i AS INTEGER) AS bin, lo + i * (hi - lo) / 10 AS lo,
+       CASE WHEN i = 9 THEN hi ELSE lo + (i + 1) * (hi - lo) / 10 END AS hi, coalesce(n, 0) AS n
+FROM range(10) t(i) CROSS JOIN r LEFT JOIN c ON c.bin = t.i
+"""
