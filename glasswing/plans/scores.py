@@ -106,3 +106,69 @@ def fit_causes(spark: SparkSession, root: str) -> DataFrame:
     )
     facts = trees.model_facts(spark, root)
     return rules(regimes, counts, facts)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+REGRESSION_METRICS_SQL = """
+WITH s AS (SELECT DISTINCT ON (score_id) * FROM scores),
+r AS (SELECT model_id, split, count(*) AS n, avg(power(label - prediction, 2)) AS mse,
+             avg(abs(label - prediction)) AS mae, sum(power(label - prediction, 2)) AS ssr,
+             var_pop(label) * count(*) AS sst
+      FROM s WHERE task = 'regression' AND label IS NOT NULL GROUP BY model_id, split)
+SELECT model_id, split, n, mse, sqrt(mse) AS rmse, mae, CASE WHEN sst > 0 THEN 1 - ssr / sst END AS r2 FROM r
+"""
+
+PREDICTION_DETAIL_SQL = """
+WITH s AS (SELECT DISTINCT ON (score_id) * FROM scores WHERE label IS NOT NULL)
+SELECT score_id, model_id, split,
+  CASE WHEN task = 'classification' THEN prediction = label END AS correct,
+  CASE WHEN task <> 'classification' THEN label - prediction END AS residual,
+  CASE WHEN task <> 'classification' THEN abs(label - prediction) END AS abs_error,
+  CASE WHEN task <> 'classification' AND label <> 0 THEN 100 * abs((label - prediction) / label) END AS pct_error
+FROM s
+"""
+
+_PROBS = """
+s AS (SELECT DISTINCT ON (score_id) * FROM scores),
+c AS (SELECT score_id, model_id, split, label,
+        CASE WHEN len(logits) = 1
+             THEN [1 - 1 / (1 + exp(-greatest(least(logits[1], 500), -500))),
+                   1 / (1 + exp(-greatest(least(logits[1], 500), -500)))]
+             ELSE list_transform(logits, lambda z: exp(z - list_max(logits)) / list_sum(list_transform(logits, lambda y: exp(y - list_max(logits)))))
+        END AS probs
+      FROM s WHERE task = 'classification' AND logits IS NOT NULL AND len(logits) > 0
+        AND len(list_filter(logits, lambda z: CAST(z AS VARCHAR) IN ('nan', '-nan') OR z IS NULL)) = 0),
+p AS (SELECT *, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS predicted FROM c)
+"""
+
+CALIBRATION_BINS_SQL = f"""
+WITH {_PROBS},
+b AS (SELECT model_id, split, list_max(probs) AS conf, predicted = label AS ok,
+             CAST(least(floor(list_max(probs) * 10), 9) AS INTEGER) AS bin FROM p WHERE label IS NOT NULL)
+SELECT model_id, split, bin, count(*) AS n, avg(conf) AS confidence, avg(CAST(ok AS DOUBLE)) AS accuracy,
+  abs(avg(conf) - avg(CAST(ok AS DOUBLE))) AS gap,
+  CASE WHEN abs(avg(conf) - avg(CAST(ok AS DOUBLE))) < 0.1 THEN 'ok'
+       WHEN abs(avg(conf) - avg(CAST(ok AS DOUBLE))) < 0.2 THEN 'warning' ELSE 'severe' END AS flag
+FROM b GROUP BY model_id, split, bin
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_PROBS},
+l AS (SELECT model_id, split, CAST(label AS INTEGER) AS label, predicted FROM p WHERE label IS NOT NULL),
+cls AS (SELECT model_id, split, label AS c FROM l UNION SELECT model_id, split, predicted FROM l),
+n AS (SELECT model_id, split, label, predicted, count(*) AS n FROM l GROUP BY ALL)
+SELECT a.model_id, a.split, a.c AS label, b.c AS predicted, coalesce(n.n, 0) AS n
+FROM cls a JOIN cls b USING (model_id, split)
+LEFT JOIN n ON n.model_id = a.model_id AND n.split = a.split AND n.label = a.c AND n.predicted = b.c
+"""
+
+CONFIDENCE_MARGINS_SQL = f"""
+WITH {_PROBS}
+SELECT score_id, model_id,
+  list_sort(probs, 'DESC')[1] - coalesce(list_sort(probs, 'DESC')[2], 0) AS margin,
+  CASE WHEN list_sort(probs, 'DESC')[1] - coalesce(list_sort(probs, 'DESC')[2], 0) > 0.5 THEN 'HIGH'
+       WHEN list_sort(probs, 'DESC')[1] - coalesce(list_sort(probs, 'DESC')[2], 0) > 0.2 THEN 'MEDIUM'
+       ELSE 'LOW' END AS level
+FROM p
+"""
