@@ -17,7 +17,7 @@ HISTORY_COLUMNS = ["run_id", "epoch", "train_loss", "train_acc", "val_loss", "va
                    "train_batches", "nan_batches"]
 
 
-def epoch_aggregates(steps: DataFrame) -> list:
+def epoch_aggregates(steps: DataFrame | None = None) -> list:
     """Aggregate expressions of one history row (shared by batch and stream jobs)."""
     train = F.col("phase") == "train"
     val = F.col("phase") == "val"
