@@ -221,14 +221,15 @@ def prefix_sums(values: Column, model: Ensemble) -> Column:
     )
 
 
-def predict(df: DataFrame, models: dict[str, Ensemble], key: str) -> DataFrame:
-    """key, model_id, prediction for every row and model."""
-    routed, router = route(df, models, [key])
+def predict(df: DataFrame, models: dict[str, Ensemble], key: str | list[str]) -> DataFrame:
+    """key..., model_id, prediction for every row and model."""
+    keys = [key] if isinstance(key, str) else list(key)
+    routed, router = route(df, models, keys)
     per_model = F.array(
         *[F.struct(F.lit(m).alias("model_id"), weighted_sum(model_leaves(router, m), e).alias("prediction"))
           for m, e in models.items()]
     )
-    return routed.select(key, F.inline(per_model))
+    return routed.select(*keys, F.inline(per_model))
 
 
 def path_table(spark: SparkSession, models: dict[str, Ensemble]) -> DataFrame:
