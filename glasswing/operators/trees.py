@@ -117,6 +117,9 @@ class Router:
         self.models = models
         self.features = sorted({f for e in models.values() for f in e.features})
         fidx = {f: i for i, f in enumerate(self.features)}
+        # An inner node without a usable feature or threshold stops every path
+        # through it; it reads an extra feature slot that is always missing.
+        self.missing_slot = len(self.features)
         self.slots = [(m, t) for m, e in models.items() for t in e.trees]
         self.offsets: dict[str, tuple[int, int]] = {}
         pos = 0
@@ -136,10 +139,12 @@ class Router:
                 if nd.is_leaf:
                     self.value[i, k] = np.nan if nd.value is None else nd.value
                 else:
-                    self.feat[i, k] = fidx[nd.feature]
-                    self.thr[i, k] = nd.threshold
-                    self.left[i, k] = nd.left
-                    self.right[i, k] = nd.right
+                    usable = nd.feature in fidx and nd.threshold is not None
+                    self.feat[i, k] = fidx[nd.feature] if usable else self.missing_slot
+                    self.thr[i, k] = nd.threshold if usable else 0.0
+                    # A child that does not exist keeps the row at this node (path stops).
+                    self.left[i, k] = nd.left if nd.left in t.nodes else k
+                    self.right[i, k] = nd.right if nd.right in t.nodes else k
             d = t.depths()
             self.depth = max(self.depth, max(d.values()) if d else 0)
 
@@ -167,6 +172,7 @@ def route(df: DataFrame, models: dict[str, Ensemble], keep: list[str]) -> tuple[
         trees = np.arange(n_trees)[None, :]
         for b in batches:
             x = b[fcols].to_numpy(dtype=float, na_value=np.nan)
+            x = np.hstack([x, np.full((x.shape[0], 1), np.nan)])
             rows = np.arange(x.shape[0])[:, None]
             node = np.zeros((x.shape[0], n_trees), dtype=np.int64)
             for _ in range(depth):
@@ -473,8 +479,8 @@ def split_profile(df: DataFrame, models: dict[str, Ensemble], target: str) -> Da
     y = clean(target)
     roots = []
     for m, e in models.items():
-        root = e.trees[0].nodes[0]
-        if not root.is_leaf:
+        root = e.trees[0].nodes.get(0)
+        if root is not None and not root.is_leaf and root.feature and root.threshold is not None:
             roots.append((m, root.feature, float(root.threshold)))
     entries = [
         F.struct(F.lit(m).alias("model_id"), F.lit(f).alias("feature"), F.lit(t).alias("threshold"),
@@ -498,7 +504,8 @@ def split_thresholds(df: DataFrame, models: dict[str, Ensemble]) -> DataFrame:
     spark = df.sparkSession
     rows = [
         (m, nd.feature, float(nd.threshold))
-        for m, e in models.items() for t in e.trees for nd in t.nodes.values() if not nd.is_leaf
+        for m, e in models.items() for t in e.trees for nd in t.nodes.values()
+        if not nd.is_leaf and nd.feature and nd.threshold is not None
     ]
     cuts = spark.createDataFrame(rows, "model_id string, feature string, threshold double").groupBy(
         "model_id", "feature", "threshold"
