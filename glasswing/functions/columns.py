@@ -114,9 +114,26 @@ def severity3(value: Column, critical: Column, warning: Column, ok: str = "OK")
     )
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def clean_sql(name: str) -> str:
+    """SQL text of :func:`clean` for a column name."""
+    x = f"CAST({quote(name)} AS DOUBLE)"
+    return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
+
+
 def clean(c: str | Column) -> Column:
-    """A numeric value as a double, with NaN turned into NULL."""
-    return nan_to_null(col(c).cast("double"))
+    """A numeric value as a double, with NaN turned into NULL.
+
+    For a column name the expression is parsed from SQL text in one call,
+    which keeps plans with hundreds of such columns quick to build.
+    """
+    if isinstance(c, str):
+        return F.expr(clean_sql(c))
+    return nan_to_null(c.cast("double"))
 
 
 def first_argmax_desc(arr: str | Column) -> Column:

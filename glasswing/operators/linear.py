@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glasswing.functions.columns import clean
+from glasswing.functions.columns import clean, clean_sql, quote
 
 INTERCEPT = "(intercept)"
 
@@ -47,24 +47,27 @@ def load_linear(weights: DataFrame) -> dict[str, LinearModel]:
     return dict(sorted(out.items()))
 
 
+def raw_sql(w: dict[str, float], features: list[str]) -> str:
+    """SQL text of intercept + sum w * x (NULL when a used value is NULL or NaN)."""
+    terms = [repr(float(w.get(INTERCEPT, 0.0)))]
+    terms += [f"{float(w.get(f, 0.0))!r} * {clean_sql(f)}" for f in features]
+    return "(" + " + ".join(terms) + ")"
+
+
 def raw_score(w: dict[str, float], features: list[str] | None = None) -> Column:
     """intercept + sum w * x; NULL when any used value is NULL or NaN."""
     features = features or sorted(f for f in w if f != INTERCEPT)
-    total = F.lit(w.get(INTERCEPT, 0.0))
-    for f in features:
-        total = total + F.lit(w.get(f, 0.0)) * clean(f)
-    return total
+    return F.expr(raw_sql(w, features))
 
 
-def _probabilities(model: LinearModel) -> dict[int, Column]:
-    raws = {c: raw_score(w, model.features) for c, w in model.classes.items()}
+def _prob_sql(model: LinearModel, raws: dict[int, str]) -> dict[int, str]:
     if model.link == "identity":
-        return {c: F.lit(None).cast("double") for c in raws}
+        return {c: "CAST(NULL AS DOUBLE)" for c in raws}
     if model.link == "sigmoid":
-        return {c: 1 / (1 + F.exp(-r)) for c, r in raws.items()}
-    m = F.greatest(*raws.values())
-    denom = sum((F.exp(r - m) for r in raws.values()), F.lit(0.0))
-    return {c: F.exp(r - m) / denom for c, r in raws.items()}
+        return {c: f"(1 / (1 + exp(-{r})))" for c, r in raws.items()}
+    m = "greatest(" + ", ".join(raws.values()) + ")"
+    denom = "(" + " + ".join(f"exp({r} - {m})" for r in raws.values()) + ")"
+    return {c: f"(exp({r} - {m}) / {denom})" for c, r in raws.items()}
 
 
 def contributions(df: DataFrame, models: dict[str, LinearModel], key: str) -> DataFrame:
@@ -72,27 +75,27 @@ def contributions(df: DataFrame, models: dict[str, LinearModel], key: str) -> Da
 
     Raw scores and probabilities are computed once per (model, class) in a
     first projection; the exploded rows then only reference those columns,
-    which keeps each generated method small.
+    which keeps each generated method small.  Expressions are generated as SQL
+    text, so building the plan costs a few calls however many models there are.
     """
     feats = sorted({f for m in models.values() for f in m.features})
-    scores = []
-    for i, (mid, model) in enumerate(models.items()):
-        probs = _probabilities(model)
-        for c, w in model.classes.items():
-            scores += [raw_score(w, model.features).alias(f"_r{i}_{c}"), probs[c].alias(f"_p{i}_{c}")]
-    base = df.select(key, *[clean(f).alias(f) for f in feats], *scores)
+    first = [quote(key)] + [f"{clean_sql(f)} AS {quote(f)}" for f in feats]
+    second = [quote(key)] + [quote(f) for f in feats]
+    for i, model in enumerate(models.values()):
+        raws = {c: f"_r{i}_{c}" for c in model.classes}
+        first += [f"{raw_sql(w, model.features)} AS _r{i}_{c}" for c, w in model.classes.items()]
+        probs = _prob_sql(model, raws)
+        second += [f"_r{i}_{c}" for c in raws] + [f"{probs[c]} AS _p{i}_{c}" for c in raws]
+    base = df.selectExpr(*first).selectExpr(*second)
     entries = []
     for i, (mid, model) in enumerate(models.items()):
         for c, w in model.classes.items():
             for f in model.features:
                 entries.append(
-                    F.struct(
-                        F.lit(mid).alias("model_id"), F.lit(c).alias("class_index"), F.lit(f).alias("feature"),
-                        (F.lit(w.get(f, 0.0)) * F.col(f)).alias("contribution"),
-                        F.col(f"_r{i}_{c}").alias("raw"), F.col(f"_p{i}_{c}").alias("prob"),
-                    )
+                    f"named_struct('model_id', '{mid}', 'class_index', {int(c)}, 'feature', '{f}', "
+                    f"'contribution', {float(w.get(f, 0.0))!r} * {quote(f)}, 'raw', _r{i}_{c}, 'prob', _p{i}_{c})"
                 )
-    return base.select(key, F.inline(F.array(*entries)))
+    return base.selectExpr(quote(key), f"inline(array({', '.join(entries)}))")
 
 
 def impact(df: DataFrame, weights: DataFrame) -> DataFrame:

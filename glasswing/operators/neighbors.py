@@ -84,20 +84,29 @@ def knn(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str, vec: str,
             if exclude_self:
                 d = np.where(qid[s:s + chunk, None] == cid[None, :], np.inf, d)
             kk = min(k, d.shape[1])
-            for i in range(d.shape[0]):
+            if kk < d.shape[1]:
+                part = np.argpartition(d, kk - 1, axis=1)[:, :kk]
+                kth = np.take_along_axis(d, part, axis=1).max(axis=1)
+                tied = (d <= kth[:, None]).sum(axis=1) > kk
+            else:
+                part = np.tile(np.arange(d.shape[1]), (d.shape[0], 1))
+                tied = np.zeros(d.shape[0], dtype=bool)
+            cand_d = np.take_along_axis(d, part, axis=1)
+            order = np.lexsort((cid[part], cand_d), axis=-1)
+            sel = np.take_along_axis(part, order, axis=1)
+            # Rows with several candidates at the k-th distance: choose by neighbour key.
+            for i in np.nonzero(tied)[0]:
                 row = d[i]
-                if kk < len(row):
-                    cut = np.partition(row, kk - 1)[kk - 1]
-                    idx = np.nonzero(row <= cut)[0]
-                else:
-                    idx = np.arange(len(row))
-                idx = idx[np.isfinite(row[idx])]
-                order = idx[np.lexsort((cid[idx], row[idx]))][:kk]
-                out_q.extend([qid[s + i]] * len(order))
-                out_c.extend(cid[order].tolist())
-                out_d.extend(row[order].tolist())
-        dd = np.asarray(out_d, dtype=np.float64)
-        return pd.DataFrame({"qid": out_q, "neighbor": out_c, "distance": -dd if cosine else dd})
+                idx = np.nonzero(row <= kth[i])[0]
+                sel[i] = idx[np.lexsort((cid[idx], row[idx]))][:kk]
+            sd = np.take_along_axis(d, sel, axis=1)
+            keep = np.isfinite(sd)
+            out_q.append(np.repeat(qid[s:s + chunk], kk)[keep.ravel()])
+            out_c.append(cid[sel][keep])
+            out_d.append(sd[keep])
+        dd = np.concatenate(out_d) if out_d else np.zeros(0)
+        return pd.DataFrame({"qid": np.concatenate(out_q), "neighbor": np.concatenate(out_c),
+                             "distance": -dd if cosine else dd})
 
     qtype = queries.schema[q_key].dataType.simpleString()
     ctype = corpus.schema[c_key].dataType.simpleString()
