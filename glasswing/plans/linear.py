@@ -30,3 +30,43 @@ def loss_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 
 def svm_margins(spark: SparkSession, root: str) -> DataFrame:
     return L.svm_margins(H.load(spark, root), models(spark, root)[SVM], H.KEY)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+def _num(c: str) -> str:
+    # DuckDB may fold isnan() to false from Parquet column statistics, so test the text form.
+    return f"(CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END)"
+
+
+_W = """
+w AS (SELECT DISTINCT ON (model_id, class_index, feature) * FROM model_weights),
+h AS (SELECT DISTINCT ON (tract_id) * FROM housing)
+"""
+
+SVM_MARGINS_SQL = f"""
+WITH {_W},
+sv AS (SELECT * FROM w WHERE model_id = '{SVM}'),
+l AS (SELECT h.tract_id, sv.feature, sv.weight * CASE sv.feature
+        {" ".join(f"WHEN '{f}' THEN {_num('h.' + f)}" for f in H.FEATURES)} END AS c
+      FROM h, sv WHERE sv.feature <> '(intercept)'),
+s AS (SELECT tract_id, CASE WHEN count(c) = count(*) THEN sum(c) END AS s FROM l GROUP BY tract_id),
+b AS (SELECT weight AS b FROM sv WHERE feature = '(intercept)'),
+n AS (SELECT 2 / sqrt(sum(weight * weight)) AS mw FROM sv WHERE feature <> '(intercept)')
+SELECT tract_id, s + b AS score, CASE WHEN s + b >= 0 THEN 1 WHEN s + b < 0 THEN -1 END AS side,
+       abs(s + b) <= 1 AS in_margin, mw AS margin_width
+FROM s, b, n
+"""
+
+LINEAR_IMPACT_SQL = f"""
+WITH {_W},
+sd AS ({" UNION ALL ".join(f"SELECT '{f}' AS feature, stddev_pop({_num(f)}) AS sd FROM h" for f in H.FEATURES)}),
+i AS (SELECT w.model_id, w.class_index, w.feature, w.weight, abs(w.weight) * sd.sd AS impact
+      FROM w JOIN sd USING (feature) WHERE w.feature <> '(intercept)')
+SELECT model_id, class_index, feature, weight, impact,
+  CASE WHEN sum(impact) OVER (PARTITION BY model_id, class_index) <> 0
+       THEN impact / sum(impact) OVER (PARTITION BY model_id, class_index) END AS share,
+  CASE WHEN weight > 0 THEN 'positive' WHEN weight < 0 THEN 'negative' ELSE 'zero' END AS direction,
+  abs(weight) < 1e-6 AS near_zero
+FROM i
+"""
