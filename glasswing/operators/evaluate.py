@@ -79,9 +79,19 @@ def accuracy_summary(cls: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _class_sets(cls: DataFrame) -> DataFrame:
-    labels = cls.select(*GROUP, F.col("label_i").alias("c"))
-    preds = cls.select(*GROUP, F.col("predicted").alias("c"))
+def cell_counts(cls: DataFrame) -> DataFrame:
+    """model_id, split, label, predicted, n: the one aggregation over the rows.
+
+    Everything the confusion matrix and the class report need (class sets,
+    diagonal, supports, prediction totals) follows from this small table, so
+    the scored rows are scanned and shuffled once.
+    """
+    return cls.groupBy(*GROUP, F.col("label_i").alias("label"), "predicted").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _class_sets(counts: DataFrame) -> DataFrame:
+    labels = counts.select(*GROUP, F.col("label").alias("c"))
+    preds = counts.select(*GROUP, F.col("predicted").alias("c"))
     return labels.unionByName(preds).distinct()
 
 
@@ -91,10 +101,8 @@ def confusion_matrix(cls: DataFrame) -> DataFrame:
     The grid is the class set of each model and split crossed with itself, so
     it has (classes)^2 rows per model, the size of the answer itself.
     """
-    counts = cls.groupBy(*GROUP, F.col("label_i").alias("label"), F.col("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    sets = _class_sets(cls)
+    counts = cell_counts(cls)
+    sets = _class_sets(counts)
     grid = sets.select(*GROUP, F.col("c").alias("label")).join(
         sets.select(*GROUP, F.col("c").alias("predicted")), GROUP
     )
@@ -105,14 +113,13 @@ def confusion_matrix(cls: DataFrame) -> DataFrame:
 
 def per_class_metrics(cls: DataFrame) -> DataFrame:
     """tp, fp, fn, precision, recall, f1 and support per model, split and class."""
-    tp = cls.where(F.col("label_i") == F.col("predicted")).groupBy(*GROUP, F.col("label_i").alias("c")).agg(
-        F.count(F.lit(1)).alias("tp")
-    )
-    support = cls.groupBy(*GROUP, F.col("label_i").alias("c")).agg(F.count(F.lit(1)).alias("support"))
-    predicted = cls.groupBy(*GROUP, F.col("predicted").alias("c")).agg(F.count(F.lit(1)).alias("n_pred"))
+    counts = cell_counts(cls)
+    tp = counts.where(F.col("label") == F.col("predicted")).select(*GROUP, F.col("label").alias("c"), F.col("n").alias("tp"))
+    support = counts.groupBy(*GROUP, F.col("label").alias("c")).agg(F.sum("n").alias("support"))
+    predicted = counts.groupBy(*GROUP, F.col("predicted").alias("c")).agg(F.sum("n").alias("n_pred"))
     keys = GROUP + ["c"]
     m = (
-        _class_sets(cls).join(tp, keys, "left").join(support, keys, "left").join(predicted, keys, "left")
+        _class_sets(counts).join(tp, keys, "left").join(support, keys, "left").join(predicted, keys, "left")
         .fillna(0, ["tp", "support", "n_pred"])
     )
     p = F.when(F.col("n_pred") > 0, F.col("tp") / F.col("n_pred")).otherwise(0.0)

@@ -14,16 +14,20 @@ from glasswing.session import scratch_path
 from glasswing.sources.tables import read_unique
 
 
-def load(spark: SparkSession, root: str) -> DataFrame:
-    return read_unique(spark, root, "scores")
+def load(spark: SparkSession, root: str, where=None) -> DataFrame:
+    return read_unique(spark, root, "scores", where)
+
+
+def _labelled_classification():
+    return (F.col("task") == "classification") & F.col("label").isNotNull() & F.col("logits").isNotNull()
 
 
 def _cls(spark, root):
-    return E.classified(load(spark, root))
+    return E.classified(load(spark, root, _labelled_classification()))
 
 
 def logit_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    return E.logit_probabilities(load(spark, root))
+    return E.logit_probabilities(load(spark, root, (F.col("task") == "classification") & F.col("logits").isNotNull()))
 
 
 def accuracy_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +51,7 @@ def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return E.regression_metrics(load(spark, root))
+    return E.regression_metrics(load(spark, root, (F.col("task") == "regression") & F.col("label").isNotNull()))
 
 
 def _regimes(spark, root):
@@ -66,19 +70,19 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_detail(spark: SparkSession, root: str) -> DataFrame:
-    return E.prediction_detail(load(spark, root))
+    return E.prediction_detail(load(spark, root, F.col("label").isNotNull()))
 
 
 def top_classes(spark: SparkSession, root: str) -> DataFrame:
-    return E.top_classes(load(spark, root))
+    return E.top_classes(load(spark, root, (F.col("task") == "classification") & F.col("logits").isNotNull()))
 
 
 def confidence_margins(spark: SparkSession, root: str) -> DataFrame:
-    return E.confidence_margins(load(spark, root))
+    return E.confidence_margins(load(spark, root, (F.col("task") == "classification") & F.col("logits").isNotNull()))
 
 
 def hard_examples(spark: SparkSession, root: str) -> DataFrame:
-    return E.hard_examples(load(spark, root))
+    return E.hard_examples(load(spark, root, F.col("label").isNotNull()))
 
 
 def scored_table_build(spark: SparkSession, root: str, out: str | None = None,

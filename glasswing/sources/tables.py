@@ -37,12 +37,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_unique(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_unique(spark: SparkSession, root: str, name: str, where=None) -> DataFrame:
     """One row per identity key of the table (identical re-sent copies counted once).
 
-    Tables without a key (logged activations) fall back to whole-row ``distinct``.
+    ``where`` filters before the de-duplication: copies are identical, so the
+    result is the same, and the predicate reaches the Parquet scan.  Tables
+    without a key (logged activations) fall back to whole-row ``distinct``.
     """
     df = read_table(spark, root, name)
+    if where is not None:
+        df = df.where(where)
     keys = ROW_KEYS.get(name)
     if keys is None:
         return df.distinct()
