@@ -176,3 +176,36 @@ SELECT score_id, model_id,
        ELSE 'LOW' END AS level
 FROM p
 """
+
+ACCURACY_SUMMARY_SQL = f"""
+WITH {_PROBS},
+l AS (SELECT *, CAST(label AS INTEGER) AS li, probs[CAST(label AS INTEGER) + 1] AS pl FROM p WHERE label IS NOT NULL),
+r AS (SELECT model_id, split, li, predicted, len(probs) AS nc,
+        pl IS NOT NULL AND li >= 0 AND len(list_filter(list_zip(probs, range(len(probs))),
+          lambda e: e[1] > pl OR (e[1] = pl AND e[2] < li))) < 5 AS in5
+      FROM l)
+SELECT model_id, split, count(*) AS n, CAST(max(nc) AS INTEGER) AS n_classes,
+  avg(CAST(predicted = li AS DOUBLE)) AS accuracy,
+  CASE WHEN max(nc) >= 5 THEN avg(CAST(in5 AS DOUBLE)) END AS top5_accuracy
+FROM r GROUP BY model_id, split
+"""
+
+CLASS_REPORT_SQL = f"""
+WITH {_PROBS},
+l AS (SELECT model_id, split, CAST(label AS INTEGER) AS label, predicted FROM p WHERE label IS NOT NULL),
+cls AS (SELECT model_id, split, label AS c FROM l UNION SELECT model_id, split, predicted FROM l),
+m AS (SELECT cls.model_id, cls.split, cls.c,
+        count(*) FILTER (WHERE l.label = cls.c AND l.predicted = cls.c) AS tp,
+        count(*) FILTER (WHERE l.predicted = cls.c) AS np,
+        count(*) FILTER (WHERE l.label = cls.c) AS support
+      FROM cls JOIN l USING (model_id, split) GROUP BY cls.model_id, cls.split, cls.c),
+f AS (SELECT *, CASE WHEN np > 0 THEN tp / np ELSE 0 END AS precision,
+             CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall FROM m),
+g AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1 FROM f)
+SELECT model_id, split, CAST(c AS VARCHAR) AS class, precision, recall, f1, support FROM g
+UNION ALL
+SELECT model_id, split, 'macro', avg(precision), avg(recall), avg(f1), sum(support) FROM g GROUP BY model_id, split
+UNION ALL
+SELECT model_id, split, 'weighted', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM g GROUP BY model_id, split
+"""
