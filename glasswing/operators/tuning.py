@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glasswing.operators.ranking import count_below, rank_desc, running_max
+
 
 def completed(trials: DataFrame) -> DataFrame:
     return trials.where((F.col("state") == "COMPLETE") & F.col("score").isNotNull() & ~F.isnan("score"))
 
 
 def trial_summary(trials: DataFrame, top: int = 5) -> DataFrame:
-    """Running best, strict new-best flag, rank and study statistics per trial."""
-    t = completed(trials)
-    by_trial = Window.partitionBy("study_id").orderBy("trial")
-    earlier = by_trial.rowsBetween(Window.unboundedPreceding, -1)
-    study = Window.partitionBy("study_id")
-    prev_best = F.max("score").over(earlier)
-    return t.select(
-        "study_id", "trial", "score",
-        F.max("score").over(by_trial.rowsBetween(Window.unboundedPreceding, 0)).alias("best_so_far"),
-        (prev_best.isNull() | (F.col("score") > prev_best)).alias("is_new_best"),
-        F.row_number().over(Window.partitionBy("study_id").orderBy(F.col("score").desc(), F.col("trial")))
-        .cast("int").alias("rank"),
-        F.avg("score").over(study).alias("study_mean"),
-        F.stddev_pop("score").over(study).alias("study_sd"),
-        F.min("score").over(study).alias("study_min"),
-        F.max("score").over(study).alias("study_max"),
-    ).withColumn("in_top5", F.col("rank") <= top).select(
-        "study_id", "trial", "score", "best_so_far", "is_new_best", "rank", "in_top5",
+    """Running best, strict new-best flag, rank and study statistics per trial.
+
+    Ranks and running maxima use bucketed windows (``glasswing.operators.ranking``)
+    so that a study holding a large share of all trials is spread over tasks.
+    """
+    t = completed(trials).select("study_id", "trial", "score")
+    stats = t.groupBy("study_id").agg(
+        F.avg("score").alias("study_mean"), F.stddev_pop("score").alias("study_sd"),
+        F.min("score").alias("study_min"), F.max("score").alias("study_max"),
+    )
+    ranked = rank_desc(t, ["study_id"], "score", "trial")
+    run = running_max(ranked, ["study_id"], "trial", "score")
+    return run.join(stats, "study_id").select(
+        "study_id", "trial", "score", "best_so_far",
+        (F.col("prev_best").isNull() | (F.col("score") > F.col("prev_best"))).alias("is_new_best"),
+        "rank", (F.col("rank") <= top).alias("in_top5"),
         "study_mean", "study_sd", "study_min", "study_max",
     )
 
@@ -51,12 +51,11 @@ def param_importance(trials: DataFrame, n_bins: int = 4) -> DataFrame:
         F.count_distinct("value").alias("n_values"),
     )
     numeric_keys = stats.where(F.col("all_num") & (F.col("n_values") > n_bins)).select(*key, "n_trials")
-    per_value = t.join(numeric_keys, key, "inner").groupBy(*key, "num", "n_trials").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*key).orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
-    per_value = per_value.select(
-        *key, "num",
-        F.floor(F.coalesce(F.sum("_c").over(w), F.lit(0)) * n_bins / F.col("n_trials")).cast("string").alias("grp"),
-    )
+    numeric = t.join(numeric_keys, key, "inner")
+    # Rank with ties sharing the lowest position = trials with a strictly smaller value.
+    per_value = count_below(numeric, key, "num").select(
+        *key, "num", F.floor(F.col("below") * n_bins / F.col("n_trials")).cast("string").alias("grp")
+    ).dropDuplicates(key + ["num"])
     grouped = t.join(per_value, key + ["num"], "left").withColumn("grp", F.coalesce("grp", "value"))
     j = grouped.join(stats.select(*key, "mean", "n_trials"), key)
     groups = j.groupBy(*key, "grp").agg(
