@@ -26,3 +26,37 @@ def test_restart_from_checkpoint_adds_nothing(spark, sf, tmp_path):
     S.flush_events(spark, out)
     assert S.read_events(spark, out).count() == first
     assert_same(S.read_history(spark, out).toPandas(), training.epoch_rollup(spark, sf).toPandas())
+
+
+def test_many_micro_batches_with_late_and_repeated_rows(spark, sf, tmp_path):
+    """Steps arrive in ten files ordered by arrival time; about 5% of rows arrive
+    five hours after their logged time and about 3% are delivered again in the
+    next file (a made-up delivery order of the real step log)."""
+    from pyspark.sql import functions as F
+
+    from glasswing.functions.columns import uniform
+
+    steps = spark.read.parquet(os.path.join(sf, "train_steps.parquet"))
+    late = uniform(11, "run_id", "rank", "step") < 0.05
+    arrival = F.col("logged_at").cast("timestamp").cast("long") + F.when(late, 5 * 3600).otherwise(0)
+    tagged = steps.withColumn("_arrival", arrival)
+    cuts = tagged.approxQuantile("_arrival", [i / 10 for i in range(1, 10)], 0.0)
+    chunk = F.lit(0)
+    for c in cuts:
+        chunk = chunk + (F.col("_arrival") > c).cast("int")
+    tagged = tagged.withColumn("_chunk", chunk)
+    again = tagged.where(uniform(13, "run_id", "rank", "step") < 0.03).withColumn("_chunk", F.least(F.col("_chunk") + 1, F.lit(9)))
+    folder = tmp_path / "arrivals"
+    for i in range(10):
+        part = tagged.where(F.col("_chunk") == i).unionByName(again.where(F.col("_chunk") == i))
+        part.drop("_arrival", "_chunk").coalesce(1).write.parquet(str(folder / f"f{i:02d}"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, f in enumerate(sorted(folder.glob("f*/*.parquet"))):
+        os.link(f, flat / f"part-{i:03d}.parquet")
+    out = str(tmp_path / "out")
+    S.run_history_stream(spark, str(flat), out, os.path.join(out, "_ck"), with_events=True, files_per_trigger=1)
+    S.flush_events(spark, out)
+    assert_same(S.read_history(spark, out).toPandas(), training.epoch_rollup(spark, sf).toPandas())
+    assert_same(S.read_events(spark, out).toPandas(), training.training_events(spark, sf).toPandas())
+    assert spark.read.parquet(os.path.join(out, "history")).select("v").distinct().count() >= 10
