@@ -218,3 +218,53 @@ def knn_approx(queries: DataFrame, corpus: DataFrame, q_key: str, c_key: str, ve
     exact = knn(short, corpus, q_key, c_key, vec, k=k, block_rows=block_rows)
     kept = top.join(full, "qid", "left_semi").select("qid", "rank", "neighbor", "distance")
     return kept.unionByName(exact)
+
+
+def grouped_abs_cosine_sums(vectors: DataFrame, group: list[str], key: str, vec: str,
+                            block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """group..., abs_cos_sum: per group, the sum of abs(cosine) over ordered pairs
+    of different rows (0 with a zero vector).
+
+    Each group's rows are cut into hash blocks sized from that group's count,
+    and every pair of blocks of a group is one cogroup task, so a group far
+    larger than ``block_rows`` still spreads over many tasks.
+    """
+    import numpy as np
+    import pandas as pd
+
+    sizes = vectors.groupBy(*group).agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)), F.lit(1)).cast("int").alias("_nb"))
+    base = vectors.select(*group, F.col(key).alias("_id"), F.col(vec).alias("v")).join(sizes, group)
+    blk = F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int")
+    q = base.withColumn("qb", blk).withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
+    # Re-alias one side so the two sides of the cogroup are distinct relations.
+    fresh = base.select(*[F.col(x).alias(x) for x in base.columns])
+    c = fresh.withColumn("cb", blk).withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
+    keys = group + ["qb", "cb"]
+    out_schema = ", ".join(f"`{g}` {vectors.schema[g].dataType.simpleString()}" for g in group) + ", s double"
+
+    def run(qdf, cdf):
+        if len(qdf) == 0 or len(cdf) == 0:
+            return pd.DataFrame(columns=group + ["s"])
+        width = max(max(len(x) for x in qdf["v"]), max(len(x) for x in cdf["v"]))
+
+        def mat(series):
+            m = np.zeros((len(series), width))
+            for i, x in enumerate(series):
+                m[i, : len(x)] = np.asarray(x, dtype=np.float64)
+            return m
+
+        qm, cm = mat(qdf["v"]), mat(cdf["v"])
+        qn, cn = np.linalg.norm(qm, axis=1), np.linalg.norm(cm, axis=1)
+        qs, cs = np.where(qn > 0, qn, 1.0), np.where(cn > 0, cn, 1.0)
+        sim = np.abs((qm / qs[:, None]) @ (cm / cs[:, None]).T)
+        sim[qn == 0, :] = 0.0
+        sim[:, cn == 0] = 0.0
+        same = qdf["_id"].to_numpy()[:, None] == cdf["_id"].to_numpy()[None, :]
+        row = {g: qdf[g].iloc[0] for g in group}
+        row["s"] = float(sim[~same].sum())
+        return pd.DataFrame([row])
+
+    parts = q.select(*keys, "_id", "v").groupBy(*keys).cogroup(c.select(*keys, "_id", "v").groupBy(*keys)) \
+        .applyInPandas(run, out_schema)
+    return parts.groupBy(*group).agg(F.sum("s").alias("abs_cos_sum"))

@@ -48,3 +48,15 @@ def test_vector_diversity_never_rises_when_rows_repeat(spark, sf):
     # Made-up copy: the same vectors again under new ids.
     twice = df.unionByName(df.withColumn("vec_id", F.col("vec_id") + 10_000_000))
     assert diversity(twice, "vec_id", "embedding").first()["diversity"] <= once + 1e-12
+
+
+def test_grouped_cosine_sums_do_not_depend_on_block_size(spark, sf):
+    from glasswing.operators.neighbors import grouped_abs_cosine_sums
+    from glasswing.plans import tensors
+    from tests.compare import assert_same
+
+    w = tensors.params(spark, sf).where("kind = 'weight'")
+    key = ["run_id", "step", "name"]
+    small = grouped_abs_cosine_sums(w, key, "unit", "weights", block_rows=3).toPandas()
+    large = grouped_abs_cosine_sums(w, key, "unit", "weights").toPandas()
+    assert_same(small, large, rel=1e-9)
