@@ -354,3 +354,33 @@ SELECT CAST(i AS INTEGER) AS bin, lo + i * (hi - lo) / 10 AS lo,
        CASE WHEN i = 9 THEN hi ELSE lo + (i + 1) * (hi - lo) / 10 END AS hi, coalesce(n, 0) AS n
 FROM range(10) t(i) CROSS JOIN r LEFT JOIN c ON c.bin = t.i
 """
+
+FEATURE_PROFILE_SQL = f"""
+WITH {_DISTINCT}
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", avg(CASE WHEN NOT isinf({_num(c)}) THEN {_num(c)} END) AS mean, "
+    f"stddev_pop(CASE WHEN NOT isinf({_num(c)}) THEN {_num(c)} END) AS sd, "
+    f"min(CASE WHEN NOT isinf({_num(c)}) THEN {_num(c)} END) AS min, "
+    f"max(CASE WHEN NOT isinf({_num(c)}) THEN {_num(c)} END) AS max, "
+    f"count(*) FILTER (WHERE {_num(c)} IS NULL) AS n_missing, count(DISTINCT {_num(c)}) AS n_distinct FROM h"
+    for c in NUMERIC)}
+UNION ALL SELECT 'ocean_proximity', NULL, NULL, NULL, NULL, count(*) FILTER (WHERE ocean_proximity IS NULL),
+  count(DISTINCT ocean_proximity) FROM h
+"""
+
+CATEGORICAL_DETECTION_SQL = f"""
+WITH {_DISTINCT}, n AS (SELECT count(*) AS n_rows FROM h),
+d AS (
+  {" UNION ALL ".join(
+      f"SELECT '{c}' AS \"column\", count(DISTINCT {_num(c)}) AS nd, "
+      f"coalesce(bool_and({_num(c)} = floor({_num(c)})), true) AS whole, "
+      f"coalesce(bool_and({_num(c)} IN (0, 1)), true) AS is01, 'float' AS kind FROM h" for c in NUMERIC)}
+  UNION ALL SELECT 'ocean_proximity', count(DISTINCT ocean_proximity), true, true, 'string' FROM h)
+SELECT "column", nd AS n_distinct,
+  CASE WHEN kind = 'string' THEN 'string'
+       WHEN kind = 'float' AND whole AND NOT is01 AND nd <= 20 AND nd / n_rows <= 0.05 THEN 'whole_floats' END
+    IS NOT NULL AS is_categorical,
+  CASE WHEN kind = 'string' THEN 'string'
+       WHEN kind = 'float' AND whole AND NOT is01 AND nd <= 20 AND nd / n_rows <= 0.05 THEN 'whole_floats' END AS reason
+FROM d, n
+"""

@@ -209,3 +209,74 @@ UNION ALL
 SELECT model_id, split, 'weighted', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
        sum(f1 * support) / sum(support), sum(support) FROM g GROUP BY model_id, split
 """
+
+WORST_CLASSES_SQL = f"""
+WITH {_PROBS},
+l AS (SELECT model_id, split, CAST(label AS INTEGER) AS label, predicted FROM p WHERE label IS NOT NULL AND split = 'test'),
+cls AS (SELECT model_id, label AS c FROM l UNION SELECT model_id, predicted FROM l),
+m AS (SELECT cls.model_id, cls.c,
+        count(*) FILTER (WHERE l.label = cls.c AND l.predicted = cls.c) AS tp,
+        count(*) FILTER (WHERE l.predicted = cls.c) AS np,
+        count(*) FILTER (WHERE l.label = cls.c) AS support
+      FROM cls JOIN l USING (model_id) GROUP BY cls.model_id, cls.c),
+f AS (SELECT *, CASE WHEN np > 0 THEN tp / np ELSE 0 END AS pr, CASE WHEN support > 0 THEN tp / support ELSE 0 END AS re FROM m),
+g AS (SELECT model_id, c, CASE WHEN pr + re > 0 THEN 2 * pr * re / (pr + re) ELSE 0 END AS f1 FROM f),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY model_id ORDER BY f1, c) AS INTEGER) AS rank FROM g)
+SELECT model_id, rank, c AS class, f1,
+  CASE WHEN f1 < 0.5 THEN 'severe' WHEN f1 < 0.75 THEN 'warning' ELSE 'ok' END AS flag
+FROM r WHERE rank <= 5
+"""
+
+_SPLIT_SCORES = f"""
+{_PROBS},
+acc AS (SELECT model_id, split, avg(CAST(predicted = CAST(label AS INTEGER) AS DOUBLE)) AS score
+        FROM p WHERE label IS NOT NULL GROUP BY model_id, split),
+reg AS (SELECT model_id, split, CASE WHEN var_pop(label) * count(*) > 0
+          THEN 1 - sum(power(label - prediction, 2)) / (var_pop(label) * count(*)) END AS score
+        FROM s WHERE task = 'regression' AND label IS NOT NULL GROUP BY model_id, split),
+sc AS (SELECT * FROM acc UNION ALL SELECT * FROM reg),
+w AS (SELECT model_id, max(score) FILTER (WHERE split = 'train') AS train, max(score) FILTER (WHERE split = 'test') AS test,
+             count(*) FILTER (WHERE split = 'train') AS ntr, count(*) FILTER (WHERE split = 'test') AS nte
+      FROM sc GROUP BY model_id)
+"""
+
+FIT_REGIME_SQL = f"""
+WITH {_SPLIT_SCORES}
+SELECT model_id, train, test, train - test AS gap,
+  CASE WHEN model_id LIKE 'tab-%' OR model_id LIKE 'reg-%' THEN
+    CASE WHEN train < 0.6 AND test < 0.6 THEN 'underfit' WHEN abs(train - test) > 0.15 THEN 'overfit'
+         WHEN abs(train - test) > 0.05 THEN 'mild' WHEN train - test < -0.02 THEN 'suspicious' ELSE 'healthy' END
+  ELSE
+    CASE WHEN train - test > 0.15 THEN 'overfit' WHEN train - test > 0.05 THEN 'mild'
+         WHEN train < 0.6 AND test < 0.6 THEN 'underfit' ELSE 'healthy' END
+  END AS regime
+FROM w WHERE ntr > 0 AND nte > 0
+"""
+
+LOGIT_PROBABILITIES_SQL = """
+WITH s AS (SELECT DISTINCT ON (score_id) * FROM scores WHERE task = 'classification' AND logits IS NOT NULL),
+c AS (SELECT score_id, model_id,
+        CASE WHEN len(logits) = 0 OR len(list_filter(logits, lambda z: CAST(z AS VARCHAR) IN ('nan', '-nan') OR z IS NULL)) > 0
+             THEN NULL
+             WHEN len(logits) = 1
+             THEN [1 - 1 / (1 + exp(-greatest(least(logits[1], 500), -500))),
+                   1 / (1 + exp(-greatest(least(logits[1], 500), -500)))]
+             ELSE list_transform(logits, lambda z: exp(z - list_max(logits)) / list_sum(list_transform(logits, lambda y: exp(y - list_max(logits)))))
+        END AS probs
+      FROM s)
+SELECT score_id, model_id, probs, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS predicted FROM c
+"""
+
+HARD_EXAMPLES_SQL = """
+WITH s AS (SELECT DISTINCT ON (score_id) * FROM scores WHERE label IS NOT NULL),
+ok AS (SELECT * FROM s WHERE task <> 'classification' OR (logits IS NOT NULL AND len(logits) > 0
+        AND len(list_filter(logits, lambda z: CAST(z AS VARCHAR) IN ('nan', '-nan') OR z IS NULL)) = 0)),
+z AS (SELECT *, CASE WHEN len(logits) = 1 THEN [0.0, logits[1]] ELSE logits END AS zz FROM ok),
+l AS (SELECT score_id, model_id, split,
+        CASE WHEN task = 'classification'
+             THEN list_max(zz) + ln(list_sum(list_transform(zz, lambda v: exp(v - list_max(zz))))) - zz[CAST(label AS INTEGER) + 1]
+             ELSE power(label - prediction, 2) END AS loss
+      FROM z),
+m AS (SELECT *, avg(loss) OVER (PARTITION BY model_id, split) AS mean_loss FROM l)
+SELECT score_id, model_id, split, loss, mean_loss, loss > 2 * mean_loss AS is_hard FROM m
+"""
