@@ -60,3 +60,23 @@ def normalize_images(spark: SparkSession, root: str, out: str | None = None) ->
 def augment_images(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     train = chw(spark, root).where(F.col("split") == "train")
     return IM.augment(train, seed=seed)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CLASS_BALANCE_SQL = """
+WITH c AS (SELECT class_name, count(*) AS n FROM images GROUP BY class_name),
+t AS (SELECT sum(n) AS total, CAST(max(n) AS DOUBLE) / min(n) AS ratio FROM c)
+SELECT class_name, n, n / total AS share, ratio,
+  CASE WHEN ratio > 10 THEN 'CRITICAL' WHEN ratio > 3 THEN 'WARNING' ELSE 'OK' END AS severity
+FROM c, t
+"""
+
+PIXEL_RANGE_SQL = """
+WITH v AS (SELECT CAST(unnest(pixels) AS DOUBLE) AS x FROM images),
+m AS (SELECT min(x) AS mn, max(x) AS mx, avg(x) AS mean, stddev_pop(x) AS sd FROM v),
+k AS (SELECT *, CASE WHEN mn >= 0 AND mx <= 1.01 THEN 'unit'
+                     WHEN mn >= -2.5 AND mx <= 2.5 AND abs(mean) < 0.5 THEN 'standardised'
+                     WHEN mn >= 0 AND mx <= 255 THEN 'raw' ELSE 'unusual' END AS verdict FROM m)
+SELECT mn AS min, mx AS max, mean, sd, verdict, verdict IN ('raw', 'unusual') AS warn FROM k
+"""

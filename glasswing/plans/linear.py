@@ -70,3 +70,37 @@ SELECT model_id, class_index, feature, weight, impact,
   abs(weight) < 1e-6 AS near_zero
 FROM i
 """
+
+LINEAR_CONTRIBUTIONS_SQL = f"""
+WITH {_W},
+long AS ({" UNION ALL ".join(f"SELECT tract_id, '{f}' AS feature, {_num(f)} AS x FROM h" for f in H.FEATURES)}),
+c AS (SELECT long.tract_id, w.model_id, w.class_index, w.feature, w.weight * long.x AS contribution
+      FROM long JOIN w ON w.feature = long.feature),
+b AS (SELECT model_id, class_index, weight AS b FROM w WHERE feature = '(intercept)'),
+r AS (SELECT tract_id, model_id, class_index,
+             CASE WHEN count(contribution) = count(*) THEN sum(contribution) END + any_value(b.b) AS raw
+      FROM c JOIN b USING (model_id, class_index) GROUP BY tract_id, model_id, class_index),
+mx AS (SELECT *, max(raw) OVER k AS m, count(raw) OVER k AS nr, count(*) OVER k AS nt
+       FROM r WINDOW k AS (PARTITION BY tract_id, model_id)),
+p AS (SELECT *, CASE WHEN model_id IN ('tab-logit-2c', 'tab-svm-2c') THEN 1 / (1 + exp(-raw))
+                     WHEN model_id = 'tab-softmax-3c' AND nr = nt
+                     THEN exp(raw - m) / sum(exp(raw - m)) OVER (PARTITION BY tract_id, model_id)
+                END AS prob
+      FROM mx)
+SELECT c.tract_id, c.model_id, c.class_index, c.feature, c.contribution, p.raw, p.prob
+FROM c JOIN p USING (tract_id, model_id, class_index)
+"""
+
+LOSS_SENSITIVITY_SQL = f"""
+WITH {_W},
+rw AS (SELECT * FROM w WHERE model_id = '{REGRESSION}'),
+ok AS (SELECT * FROM h WHERE {" AND ".join(f"{_num(f)} IS NOT NULL" for f in H.FEATURES + [H.TARGET])}),
+long AS ({" UNION ALL ".join(f"SELECT tract_id, '{f}' AS feature, {f} AS x FROM ok" for f in H.FEATURES)}),
+pred AS (SELECT long.tract_id, sum(rw.weight * long.x) + (SELECT weight FROM rw WHERE feature = '(intercept)') AS p
+         FROM long JOIN rw USING (feature) GROUP BY long.tract_id),
+y AS (SELECT ok.tract_id, ok.{H.TARGET} AS y, pred.p FROM ok JOIN pred USING (tract_id))
+SELECT long.feature, avg(power(y.y - (y.p - 0.1 * rw.weight * long.x), 2)) AS loss_lo,
+       avg(power(y.y - (y.p + 0.1 * rw.weight * long.x), 2)) AS loss_hi,
+       abs(avg(power(y.y - (y.p + 0.1 * rw.weight * long.x), 2)) - avg(power(y.y - (y.p - 0.1 * rw.weight * long.x), 2))) AS sensitivity
+FROM long JOIN y USING (tract_id) JOIN rw USING (feature) GROUP BY long.feature
+"""

@@ -127,3 +127,24 @@ SELECT study_id, trial, score, best_so_far, prev IS NULL OR score > prev AS is_n
        study_mean, study_sd, study_min, study_max
 FROM w
 """
+
+RUN_SUMMARY_SQL = f"""
+WITH {_HISTORY},
+w AS (SELECT *, lag(train_loss) OVER (PARTITION BY run_id ORDER BY epoch) AS pt,
+             lag(val_loss) OVER (PARTITION BY run_id ORDER BY epoch) AS pv,
+             count(*) OVER f AS nrow, count(train_loss) OVER f AS nn,
+             max(train_loss) OVER f - min(train_loss) OVER f AS rng
+      FROM hist WINDOW f AS (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)),
+ev AS (SELECT run_id, count(*) FILTER (WHERE train_loss > 1.5 * pt) AS spikes,
+              count(*) FILTER (WHERE nrow = 6 AND nn = 6 AND rng < 0.001) AS plateaus,
+              count(*) FILTER (WHERE val_loss > 1.3 * pv AND train_loss < pt) AS divergences FROM w GROUP BY run_id),
+bl AS (SELECT run_id, arg_min(epoch, (val_loss, epoch)) AS e FROM hist WHERE val_loss IS NOT NULL GROUP BY run_id),
+last AS (SELECT run_id, CAST(count(*) AS INTEGER) AS n_epochs, arg_max(train_loss, epoch) AS ftl,
+                arg_max(val_loss, epoch) AS fvl, arg_max(train_acc - val_acc, epoch) AS gap,
+                count(*) FILTER (WHERE grad_norm > 100) AS exploding_epochs,
+                count(*) FILTER (WHERE grad_norm < 1e-4) AS vanishing_epochs FROM hist GROUP BY run_id)
+SELECT last.run_id, n_epochs, ftl AS final_train_loss, fvl AS final_val_loss, spikes, plateaus, divergences,
+  exploding_epochs, vanishing_epochs, bl.e AS best_loss_epoch,
+  CASE WHEN gap > 0.15 THEN 'overfit' WHEN gap > 0.05 THEN 'mild' WHEN gap IS NOT NULL THEN 'healthy' END AS verdict
+FROM last JOIN ev USING (run_id) LEFT JOIN bl USING (run_id)
+"""
