@@ -23,17 +23,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
-def finite_or_null(c: str | Column) -> Column:
-    """Only finite doubles survive; NaN and +-infinity become NULL."""
-    c = col(c).cast("double")
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None)).otherwise(c)
-
-
-def is_missing(c: str | Column, numeric: bool = True) -> Column:
-    c = col(c)
-    return (c.isNull() | F.isnan(c)) if numeric else c.isNull()
-
-
 def uniform(seed: int, *keys: str | Column) -> Column:
     """Deterministic uniform draw in [0, 1) from a seed and row keys.
 
@@ -45,10 +34,6 @@ def uniform(seed: int, *keys: str | Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def array_has_nan(arr: str | Column) -> Column:
-    return F.exists(col(arr), lambda z: F.isnan(z) | z.isNull())
-
-
 def sigmoid(z: Column, clip: float = 500.0) -> Column:
     zc = F.greatest(F.least(z, F.lit(clip)), F.lit(-clip))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-zc))
@@ -89,31 +74,6 @@ def log_sum_exp(arr: str | Column) -> Column:
     return m + F.log(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
 
 
-def array_sum(arr: str | Column, fn=None) -> Column:
-    a = col(arr)
-    if fn is None:
-        return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
-    return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + fn(x.cast("double")))
-
-
-def array_sum_sq(arr: str | Column) -> Column:
-    return array_sum(arr, lambda x: x * x)
-
-
-def feature_map(cols: list[str]) -> Column:
-    """map(name -> value as double) so a row can look a feature up by name."""
-    parts = []
-    for c in cols:
-        parts += [F.lit(c), nan_to_null(F.col(c).cast("double"))]
-    return F.create_map(*parts)
-
-
-def severity3(value: Column, critical: Column, warning: Column, ok: str = "OK") -> Column:
-    return (
-        F.when(critical, F.lit("CRITICAL")).when(warning, F.lit("WARNING")).otherwise(F.lit(ok))
-    )
-
-
 def quote(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
@@ -134,32 +94,3 @@ def clean(c: str | Column) -> Column:
     if isinstance(c, str):
         return F.expr(clean_sql(c))
     return nan_to_null(c.cast("double"))
-
-
-def first_argmax_desc(arr: str | Column) -> Column:
-    """Alias of :func:`argmax`, kept for readability at call sites on probabilities."""
-    return argmax(arr)
-
-
-def stack(cols: list[str], value_expr=None, name_col: str = "column", value_col: str = "value") -> Column:
-    """An array of (name, value) structs; ``inline`` turns it into long form.
-
-    ``value_expr`` maps a column name to the value expression (default: the column
-    cast to double with NaN as NULL).
-    """
-    value_expr = value_expr or (lambda c: clean(c))
-    return F.array(
-        *[F.struct(F.lit(c).alias(name_col), value_expr(c).alias(value_col)) for c in cols]
-    )
-
-
-def pop_var_from_sums(n: Column, s: Column, ss: Column) -> Column:
-    """Population variance from count, sum and sum of squares (NULL when n is 0)."""
-    mean = s / n
-    return F.when(n > 0, F.greatest(ss / n - mean * mean, F.lit(0.0)))
-
-
-def sample_sd_from_sums(n: Column, s: Column, ss: Column) -> Column:
-    mean = s / n
-    var = (ss - n * mean * mean) / (n - 1)
-    return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))

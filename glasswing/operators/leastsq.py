@@ -4,9 +4,10 @@ For d features the normal equations need only X'X and X'y (with a column of
 ones for the intercept): (d+1)(d+2)/2 + (d+1) sums.  One aggregation computes
 them per group (a fold, a split, a fraction of the rows), partial aggregation
 makes the shuffle a few hundred numbers per task, and the driver solves the
-small systems.  Scoring every fitted variant is then one more scan in which
-each row meets the broadcast weight vectors.  This is exact (no iterative
-solver) and costs two passes whatever the number of folds or trials.
+small systems.  The held-out error of any fitted variant on a group follows
+from that group's own statistics (SSE = y'y - 2 w'X'y + w'X'X w), so scoring
+needs no further pass.  This is exact (no iterative solver) and costs one
+pass whatever the number of folds, splits or trials.
 """
 
 from __future__ import annotations
@@ -66,23 +67,3 @@ def complete_rows(df: DataFrame, features: list[str], target: str) -> DataFrame:
         v = F.col(c).cast("double")
         cond = cond & v.isNotNull() & ~F.isnan(v)
     return df.where(cond)
-
-
-def r2_by(df: DataFrame, variants: list[tuple], features: list[str], target: str, member: Column | None = None) -> DataFrame:
-    """R^2 of each (variant_id, weights) on the rows where ``member(variant_id)`` holds.
-
-    ``variants`` are (variant_id, group value, weights); rows are matched to a
-    variant on ``group`` when the frame has such a column.  SStot is taken
-    around each variant's own target mean.
-    """
-    vid = F.array(*[F.struct(F.lit(v).alias("vid"), F.lit(g).alias("grp"), predict(w, features).alias("pred"))
-                    for v, g, w in variants])
-    ex = df.select(F.col(target).cast("double").alias("_y"), F.col("_grp"), F.explode(vid).alias("e"))
-    ex = ex.where(F.col("e.grp") == F.col("_grp"))
-    err = F.col("_y") - F.col("e.pred")
-    agg = ex.groupBy(F.col("e.vid").alias("variant")).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.sum(err * err).alias("_sse"),
-        (F.var_pop("_y") * F.count(F.lit(1))).alias("_sst"),
-    )
-    return agg.select("variant", "n_test", F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("score"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -55,9 +55,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's output."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "glasswing", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def write_and_reload(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write a table as Parquet and read it back, which also cuts the lineage."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
