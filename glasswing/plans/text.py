@@ -74,3 +74,29 @@ def token_fertility(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_rate(spark: SparkSession, root: str) -> DataFrame:
     return TX.unknown_rate(encode_corpus(spark, root), KEY)
+
+
+# Reference SQL (DuckDB, tables as views under their names).  DuckDB's regular
+# expressions take \\s as ASCII white space, so the Unicode white space set is spelled out.
+_SPACE = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_SAMPLES = f"""
+l AS (SELECT DISTINCT ON (path, line_no) * FROM review_lines),
+c AS (SELECT path, line_no, regexp_replace(regexp_replace(line, '\ufffd', '', 'g'),
+                                           '^{_SPACE}+|{_SPACE}+$', '', 'g') AS text FROM l),
+smp AS (SELECT path, line_no, regexp_extract(path, '^reviews/([^/]+)/', 1) AS split,
+               CASE WHEN regexp_extract(path, '([^/]*)$', 1) LIKE 'positive%' THEN 1
+                    WHEN regexp_extract(path, '([^/]*)$', 1) LIKE 'negative%' THEN 0 END AS label, text
+        FROM c WHERE length(text) > 0)
+"""
+
+REVIEW_INGEST_SQL = f"WITH {_SAMPLES} SELECT path, line_no, split, CAST(label AS INTEGER) AS label, text FROM smp"
+
+BUILD_VOCAB_SQL = f"""
+WITH {_SAMPLES},
+t AS (SELECT unnest(regexp_extract_all(lower(text), '[a-z0-9]+')) AS token FROM smp WHERE split = 'train'),
+tc AS (SELECT token, count(*) AS n FROM t GROUP BY token),
+r AS (SELECT token, CAST(row_number() OVER (ORDER BY n DESC, token) + 3 AS INTEGER) AS id, n FROM tc)
+SELECT * FROM (VALUES ('[PAD]', 0, NULL), ('[UNK]', 1, NULL), ('[CLS]', 2, NULL), ('[SEP]', 3, NULL)) v(token, id, count)
+UNION ALL SELECT token, id, n FROM r WHERE id < {VOCAB_SIZE}
+"""
