@@ -384,3 +384,24 @@ SELECT "column", nd AS n_distinct,
        WHEN kind = 'float' AND whole AND NOT is01 AND nd <= 20 AND nd / n_rows <= 0.05 THEN 'whole_floats' END AS reason
 FROM d, n
 """
+
+NUMERIC_VIEW_SQL = f"""
+WITH {_DISTINCT}
+SELECT tract_id, {", ".join(f"{_num(c)} AS {c}" for c in NUMERIC)} FROM h
+"""
+
+# The white space that the prepared table trims, as DuckDB (RE2) spells it.
+_SPACE = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+HOUSING_PREPARE_SQL = f"""
+WITH {_DISTINCT},
+med AS (SELECT {", ".join(f"median({_num(c)}) AS m_{c}" for c in NUMERIC)} FROM h),
+f AS (SELECT tract_id, {", ".join(f"coalesce({_num(c)}, m_{c}) AS {c}" for c in NUMERIC)}, ocean_proximity FROM h, med)
+SELECT tract_id, longitude, latitude, housing_median_age, households, median_income,
+  upper(regexp_replace(ocean_proximity, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS ocean_proximity,
+  {TARGET},
+  CASE WHEN households <> 0 THEN total_rooms / households END AS rooms_per_household,
+  CASE WHEN total_rooms <> 0 THEN total_bedrooms / total_rooms END AS bedrooms_per_room,
+  CASE WHEN households <> 0 THEN population / households END AS population_per_household
+FROM f
+"""

@@ -80,3 +80,16 @@ k AS (SELECT *, CASE WHEN mn >= 0 AND mx <= 1.01 THEN 'unit'
                      WHEN mn >= 0 AND mx <= 255 THEN 'raw' ELSE 'unusual' END AS verdict FROM m)
 SELECT mn AS min, mx AS max, mean, sd, verdict, verdict IN ('raw', 'unusual') AS warn FROM k
 """
+
+IMAGE_SHAPES_SQL = """
+WITH l AS (SELECT CASE WHEN len(shape) = 2 THEN 'grey'
+                       WHEN shape[1] IN (1, 3, 4) AND shape[1] < shape[2] THEN 'chw'
+                       WHEN shape[3] IN (1, 3, 4) THEN 'hwc' ELSE 'chw' END AS layout, shape FROM images),
+d AS (SELECT layout,
+        CASE layout WHEN 'grey' THEN 1 WHEN 'chw' THEN shape[1] ELSE shape[3] END AS channels,
+        CASE layout WHEN 'grey' THEN shape[1] WHEN 'chw' THEN shape[2] ELSE shape[1] END AS height,
+        CASE layout WHEN 'grey' THEN shape[2] WHEN 'chw' THEN shape[3] ELSE shape[2] END AS width FROM l)
+SELECT layout, CAST(channels AS INTEGER) AS channels, CAST(height AS INTEGER) AS height, CAST(width AS INTEGER) AS width,
+  count(*) AS n, CAST(width AS DOUBLE) / height AS aspect, height <> width AS non_square, height < 32 OR width < 32 AS small
+FROM d GROUP BY ALL
+"""

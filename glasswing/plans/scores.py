@@ -280,3 +280,25 @@ l AS (SELECT score_id, model_id, split,
 m AS (SELECT *, avg(loss) OVER (PARTITION BY model_id, split) AS mean_loss FROM l)
 SELECT score_id, model_id, split, loss, mean_loss, loss > 2 * mean_loss AS is_hard FROM m
 """
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH {_SPLIT_SCORES},
+rg AS (SELECT model_id, train, test, train - test AS gap,
+  CASE WHEN model_id LIKE 'tab-%' OR model_id LIKE 'reg-%' THEN
+    CASE WHEN train < 0.6 AND test < 0.6 THEN 'underfit' WHEN abs(train - test) > 0.15 THEN 'overfit'
+         WHEN abs(train - test) > 0.05 THEN 'mild' WHEN train - test < -0.02 THEN 'suspicious' ELSE 'healthy' END
+  ELSE
+    CASE WHEN train - test > 0.15 THEN 'overfit' WHEN train - test > 0.05 THEN 'mild'
+         WHEN train < 0.6 AND test < 0.6 THEN 'underfit' ELSE 'healthy' END
+  END AS regime
+  FROM w WHERE ntr > 0 AND nte > 0),
+metric AS (SELECT DISTINCT model_id, CASE WHEN task = 'classification' THEN 'accuracy' ELSE 'r2' END AS metric FROM s),
+b AS (SELECT model_id, list_max(probs) AS conf, CAST(predicted = CAST(label AS INTEGER) AS DOUBLE) AS ok,
+             CAST(least(floor(list_max(probs) * 10), 9) AS INTEGER) AS bin FROM p WHERE label IS NOT NULL AND split = 'test'),
+bins AS (SELECT model_id, bin, count(*) AS n, abs(avg(conf) - avg(ok)) AS gap FROM b GROUP BY ALL),
+ece AS (SELECT model_id, sum(n * gap) / sum(n) AS ece FROM bins GROUP BY model_id)
+SELECT rg.model_id, metric.metric, train AS train_score, test AS test_score, regime,
+  CASE WHEN metric.metric = 'accuracy' THEN ece.ece END AS ece,
+  CAST(row_number() OVER (PARTITION BY metric.metric ORDER BY test DESC, rg.model_id) AS INTEGER) AS rank
+FROM rg JOIN metric USING (model_id) LEFT JOIN ece USING (model_id)
+"""

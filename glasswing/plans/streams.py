@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glasswing.session import scratch_path
 from glasswing.sources.tables import table_path
+from glasswing.plans import training as _training
 from glasswing.streaming import history as S
 
 
@@ -25,3 +26,8 @@ def training_events_stream(spark: SparkSession, root: str, out: str | None = Non
                          with_events=True)
     S.flush_events(spark, out)
     return S.read_events(spark, out)
+
+
+# Reference SQL: after all input is consumed the streams equal the batch jobs.
+EPOCH_ROLLUP_STREAM_SQL = _training.EPOCH_ROLLUP_SQL
+TRAINING_EVENTS_STREAM_SQL = _training.TRAINING_EVENTS_SQL

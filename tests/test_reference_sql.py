@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-MODULES = ["housing", "scores", "training", "tensors", "linear", "trees", "text", "vectors", "images", "knn"]
+MODULES = ["housing", "scores", "training", "tensors", "linear", "trees", "text", "vectors", "images", "knn", "streams"]
 
 
 def _cases():
