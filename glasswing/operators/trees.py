@@ -239,7 +239,7 @@ def predict(df: DataFrame, models: dict[str, Ensemble], key: str | list[str]) ->
 
 
 def path_table(spark: SparkSession, models: dict[str, Ensemble]) -> DataFrame:
-    """model_id, tree, terminal, depth, node, went_left, is_leaf, value, feature.
+    """model_id, tree, terminal, depth, node, went_left, is_leaf, value, feature, threshold.
 
     For every node that can end a path, the nodes from the root to it.  Its
     size is (nodes x depth) of the models, independent of the data.
@@ -250,11 +250,11 @@ def path_table(spark: SparkSession, models: dict[str, Ensemble]) -> DataFrame:
             for term in t.nodes:
                 for depth, (n, left) in enumerate(t.path_to(term)):
                     nd = t.nodes[n]
-                    rows.append((m, t.tree, term, depth, n, left, nd.is_leaf, nd.value, nd.feature))
+                    rows.append((m, t.tree, term, depth, n, left, nd.is_leaf, nd.value, nd.feature, nd.threshold))
     return spark.createDataFrame(
         rows,
         "model_id string, tree int, terminal int, depth int, node int, went_left boolean, "
-        "is_leaf boolean, value double, feature string",
+        "is_leaf boolean, value double, feature string, threshold double",
     )
 
 
@@ -289,12 +289,23 @@ def terminals(df: DataFrame, models: dict[str, Ensemble], keep: list[str]) -> Da
 
 
 def decision_paths(df: DataFrame, models: dict[str, Ensemble], key: str) -> DataFrame:
+    """Visited nodes of every row in every tree.
+
+    Where a path ends at an inner node, ``went_left`` still records the
+    comparison when the value is present (the chosen child does not exist);
+    it is NULL only when the value or the threshold is missing.
+    """
     spark = df.sparkSession
-    term = terminals(df, models, [key])
+    feats = sorted({f for e in models.values() for f in e.features})
+    values = df.select(key, *[clean(f).alias(f) for f in feats])
+    term = terminals(values, models, [key] + feats)
     paths = path_table(spark, models)
     # The path table is model-sized (nodes x depth), so broadcasting it is bounded.
     joined = term.join(F.broadcast(paths), ["model_id", "tree", "terminal"])
-    return joined.select(key, "model_id", "tree", "depth", "node", "went_left", "is_leaf",
+    lookup = F.create_map(*[x for f in feats for x in (F.lit(f), F.col(f))])
+    at_end = (F.col("node") == F.col("terminal")) & ~F.col("is_leaf")
+    went = F.when(at_end, F.try_element_at(lookup, F.col("feature")) <= F.col("threshold")).otherwise(F.col("went_left"))
+    return joined.select(key, "model_id", "tree", "depth", "node", went.alias("went_left"), "is_leaf",
                          F.when(F.col("is_leaf"), F.col("value")).alias("value"))
 
 
