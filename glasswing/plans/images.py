@@ -93,3 +93,30 @@ SELECT layout, CAST(channels AS INTEGER) AS channels, CAST(height AS INTEGER) AS
   count(*) AS n, CAST(width AS DOUBLE) / height AS aspect, height <> width AS non_square, height < 32 OR width < 32 AS small
 FROM d GROUP BY ALL
 """
+
+IMAGE_INGEST_SQL = """
+WITH cls AS (SELECT class_name, CAST(row_number() OVER (ORDER BY class_name) - 1 AS INTEGER) AS label
+             FROM (SELECT DISTINCT class_name FROM images)),
+l AS (SELECT i.*, CASE WHEN len(shape) = 2 THEN 'grey'
+                       WHEN shape[1] IN (1, 3, 4) AND shape[1] < shape[2] THEN 'chw'
+                       WHEN shape[3] IN (1, 3, 4) THEN 'hwc' ELSE 'chw' END AS layout FROM images i),
+d AS (SELECT *,
+        CASE layout WHEN 'grey' THEN 1 WHEN 'chw' THEN shape[1] ELSE shape[3] END AS c,
+        CASE layout WHEN 'grey' THEN shape[1] WHEN 'chw' THEN shape[2] ELSE shape[1] END AS h,
+        CASE layout WHEN 'grey' THEN shape[2] WHEN 'chw' THEN shape[3] ELSE shape[2] END AS w FROM l)
+SELECT image_id, split, cls.label, layout, CAST(c AS INTEGER) AS channels, CAST(h AS INTEGER) AS height,
+  CAST(w AS INTEGER) AS width,
+  CASE WHEN layout = 'hwc'
+       THEN list_transform(range(c * h * w), lambda i: pixels[(i % (h * w)) * c + i // (h * w) + 1])
+       ELSE pixels END AS pixels
+FROM d JOIN cls USING (class_name)
+"""
+
+NORMALIZE_IMAGES_SQL = f"""
+WITH ing AS ({IMAGE_INGEST_SQL}),
+m AS (SELECT avg(CAST(x AS DOUBLE)) AS mean, stddev_samp(CAST(x AS DOUBLE)) AS sd FROM (SELECT unnest(pixels) AS x FROM images))
+SELECT image_id, split, label, channels, height, width,
+  CAST(list_transform(pixels, lambda v: greatest(least((CAST(v AS DOUBLE) - m.mean) / (m.sd + 1e-5), 2.5), -2.5)) AS FLOAT[])
+    AS pixels
+FROM ing, m
+"""
