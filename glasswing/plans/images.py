@@ -120,3 +120,14 @@ SELECT image_id, split, label, channels, height, width,
     AS pixels
 FROM ing, m
 """
+
+CHANNEL_STATS_SQL = f"""
+WITH ing AS ({IMAGE_INGEST_SQL}),
+v AS (SELECT height * width AS hw, CAST(unnest(pixels) AS DOUBLE) AS x, unnest(range(len(pixels))) AS p FROM ing),
+g AS (SELECT min(x) AS gmin, max(x) AS gmax FROM v),
+c AS (SELECT CAST(p // hw AS INTEGER) AS channel, x FROM v)
+SELECT channel, count(*) AS n, avg(x) AS mean, stddev_pop(x) AS sd, min(x) AS min, max(x) AS max,
+  100.0 * count(*) FILTER (WHERE abs(x - gmin) <= 1e-4 OR abs(x - gmax) <= 1e-4) / count(*) AS saturated_pct,
+  100.0 * count(*) FILTER (WHERE abs(x - gmin) <= 1e-4 OR abs(x - gmax) <= 1e-4) / count(*) > 20 AS warn
+FROM c, g GROUP BY channel
+"""
