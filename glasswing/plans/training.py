@@ -148,3 +148,25 @@ SELECT last.run_id, n_epochs, ftl AS final_train_loss, fvl AS final_val_loss, sp
   CASE WHEN gap > 0.15 THEN 'overfit' WHEN gap > 0.05 THEN 'mild' WHEN gap IS NOT NULL THEN 'healthy' END AS verdict
 FROM last JOIN ev USING (run_id) LEFT JOIN bl USING (run_id)
 """
+
+PARAM_IMPORTANCE_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (study_id, trial) * FROM trials
+           WHERE state = 'COMPLETE' AND score IS NOT NULL AND NOT {_nan('score')}),
+e AS (SELECT study_id, trial, score, unnest(map_keys(params)) AS param, unnest(map_values(params)) AS value FROM t),
+st AS (SELECT study_id, param, count(*) AS n_trials, avg(score) AS mean,
+              bool_and(TRY_CAST(value AS DOUBLE) IS NOT NULL) AS all_num, count(DISTINCT value) AS nv
+       FROM e GROUP BY study_id, param),
+r AS (SELECT e.*, rank() OVER (PARTITION BY e.study_id, e.param ORDER BY TRY_CAST(e.value AS DOUBLE)) - 1 AS pos FROM e),
+g AS (SELECT r.study_id, r.param, r.score, st.mean,
+             CASE WHEN st.all_num AND st.nv > 4 THEN CAST(CAST(floor(r.pos * 4 / st.n_trials) AS BIGINT) AS VARCHAR)
+                  ELSE r.value END AS grp
+      FROM r JOIN st USING (study_id, param)),
+gg AS (SELECT study_id, param, grp, count(*) AS n_g, avg(score) AS mean_g, any_value(mean) AS mean,
+              sum(power(score - mean, 2)) AS ss FROM g GROUP BY ALL),
+eta AS (SELECT study_id, param, sum(n_g * power(mean_g - mean, 2)) AS b, sum(ss) AS tot FROM gg GROUP BY ALL),
+j AS (SELECT eta.study_id, eta.param, st.n_trials, CASE WHEN tot > 0 THEN b / tot ELSE 0 END AS eta
+      FROM eta JOIN st USING (study_id, param) WHERE st.n_trials >= 2)
+SELECT study_id, param, n_trials, eta,
+  CASE WHEN sum(eta) OVER (PARTITION BY study_id) > 0 THEN eta / sum(eta) OVER (PARTITION BY study_id) END AS share
+FROM j
+"""
