@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from glasswing.llm.components import written
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS = r"AKIA([A-Z0-9]+)"
-HEX = r"([0-9a-f]+)"
+ACCESS = r"AKIA([A-Z0-9]{16,})"
+HEX = r"([0-9a-f]{24,})"
 # The other candidates: encoded runs of 20 characters or more with both a letter and a digit.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])((?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+=*+)"
 KINDS = ("assign", "access", "hex", "random")
 PATTERNS = ((ASSIGN, 6), (ACCESS, 16), (HEX, 24), (TOKEN, 20))
-# Texts without any of these hold no secret.
-SCREEN = r"[Pp][Aa][Ss][Ss][Ww]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy]|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_-]{20}"
+# A text without a long run and without any of these words holds no secret.
+LONG_RUN = "[A-Za-z0-9+/_-]{20}"
+ASSIGNED = ("passw", "secret", "token", "apikey", "api_key")
 DISCARDED = 0.05
 BANDS = (28, 40, 64)
 BINS = 400
@@ -66,33 +67,50 @@ def _chi_normal(x: Column, df: Column) -> Column:
     return (F.cbrt(x / df) - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df))
 
 
-def randomness(token: Column) -> Column:
-    """p-value of the hypothesis that a token is random over the alphabet of its encoding."""
-    body = F.regexp_replace(token, "=+$", "")
-    sixteen = body.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    alphabet = F.when(sixteen, F.lit("0123456789abcdef")).when(body.rlike("^[A-Z2-7]+$"), F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")).when(
-        body.rlike("^[a-z0-9]+$"), F.lit("0123456789abcdefghijklmnopqrstuvwxyz")
-    ).when(body.rlike("^[A-Z0-9]+$"), F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(
-        F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda s, v: s + v)
+
+
+def randomness(tokens: Column) -> Column:
+    """``tokens`` (structs with a ``value``) with ``p``: how well each fits a random text over its encoding's alphabet.
+
+    One step builds on the fields of the steps before it, so nothing is computed twice.
+    """
+
+    def add(name: str, value) -> None:
+        nonlocal tokens
+        tokens = F.transform(tokens, lambda t: t.withField(name, value(t)))
+
+    add("body", lambda t: F.translate(F.regexp_replace(t["value"], "=+$", ""), "-_", "+/"))
+    digits, upper = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    encodings = (
+        ("^[0-9a-f]+$", digits + "abcdef"), ("^[0-9A-F]+$", digits + "ABCDEF"), ("^[A-Z2-7]+$", upper + "234567"),
+        ("^[0-9a-z]+$", digits + upper.lower()), ("^[0-9A-Z]+$", digits + upper), ("", digits + upper + upper.lower() + "+/"),
     )
-    same = F.translate(F.when(sixteen, F.lower(body)).otherwise(body), "-_", "+/")
-    size, n = F.char_length(alphabet).cast("double"), F.char_length(body).cast("double")
-    digits = F.transform(F.split(same, ""), lambda c: F.instr(alphabet, c).cast("double") - 1)
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, v: s + v)
-    squares = total(F.transform(F.array_distinct(F.split(same, "")), lambda c: F.pow(n - F.char_length(F.replace(same, c, F.lit(""))), F.lit(2.0))))
-    even = _chi_normal(squares * size / n - n, size - 1)
-    following = F.slice(digits, 2, F.greatest(F.size(digits) - 1, F.lit(0)))
-    before = F.slice(digits, 1, F.greatest(F.size(digits) - 1, F.lit(0)))
-    half = (size - 1) / 2
-    high = total(F.transform(digits, lambda d: (d > half).cast("double")))
-    runs = 1 + total(F.zip_with(before, following, lambda a, b: ((a > half) != (b > half)).cast("double")))
-    twice = 2 * high * (n - high)
-    switches = (runs - twice / n - 1) / F.sqrt(F.greatest(twice * (twice - n) / (n * n * (n - 1)), F.lit(0.05)))
-    mean = total(digits) / n
-    spread = total(F.transform(digits, lambda d: (d - mean) * (d - mean)))
-    serial = total(F.zip_with(before, following, lambda a, b: (a - mean) * (b - mean))) / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
-    three = F.pow(F.greatest(even, F.lit(0.0)), F.lit(2.0)) + switches * switches + serial * serial
-    return _tail(_chi_normal(three, F.lit(3.0)))
+    add("alphabet", lambda t: F.coalesce(*(F.when(t["body"].rlike(form), F.lit(letters)) for form, letters in encodings)))
+    add("chars", lambda t: F.split(t["body"], ""))
+    add("n", lambda t: F.size(t["chars"]).cast("double"))
+    add("size", lambda t: F.char_length(t["alphabet"]).cast("double"))
+    add("x", lambda t: F.transform(t["chars"], lambda c: F.instr(t["alphabet"], c) - (t["size"] + 1) / 2))
+    add("mean", lambda t: _total(t["x"]) / t["n"])
+    add("high", lambda t: _total(F.transform(t["x"], lambda x: (x > 0).cast("double"))))
+    add("next", lambda t: F.slice(t["x"], 2, F.size(t["x"])))
+    add("last", lambda t: F.slice(t["x"], 1, F.size(t["x"]) - 1))
+    # Chi-squared: squared counts of the characters against an even use of the alphabet.
+    count = lambda t, c: t["n"] - F.char_length(F.replace(t["body"], c, F.lit("")))
+    add("squares", lambda t: _total(F.transform(F.array_distinct(t["chars"]), lambda c: F.pow(count(t, c), F.lit(2.0)))))
+    add("even", lambda t: _chi_normal(t["squares"] * t["size"] / t["n"] - t["n"], t["size"] - 1))
+    # Runs: changes between the lower and the upper half of the alphabet.
+    add("runs", lambda t: 1 + _total(F.zip_with(t["last"], t["next"], lambda a, b: ((a > 0) != (b > 0)).cast("double"))))
+    add("twice", lambda t: 2 * t["high"] * (t["n"] - t["high"]))
+    add("change", lambda t: (t["runs"] - t["twice"] / t["n"] - 1) / F.sqrt(F.greatest(t["twice"] * (t["twice"] - t["n"]) / (t["n"] * t["n"] * (t["n"] - 1)), F.lit(0.05))))
+    # Serial correlation of neighbours.
+    add("spread", lambda t: _total(F.transform(t["x"], lambda x: (x - t["mean"]) * (x - t["mean"]))))
+    add("serial", lambda t: _total(F.zip_with(t["last"], t["next"], lambda a, b: (a - t["mean"]) * (b - t["mean"]))) / F.greatest(t["spread"], F.lit(1e-9)) * F.sqrt(t["n"]))
+    add("three", lambda t: F.pow(F.greatest(t["even"], F.lit(0.0)), F.lit(2.0)) + t["change"] * t["change"] + t["serial"] * t["serial"])
+    add("z", lambda t: _chi_normal(t["three"], F.lit(3.0)))
+    add("p", lambda t: _tail(t["z"]))
+    return tokens
 
 
 def _band(length: Column) -> Column:
@@ -104,11 +122,14 @@ def _band(length: Column) -> Column:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_known`` (spans of known forms) and ``_others`` (tokens with length band and p-value)."""
-    text = F.when(F.col("text").rlike(SCREEN), F.col("text")).otherwise(F.lit(""))
+    suspect = F.col("text").rlike(LONG_RUN)
+    for word in ASSIGNED:
+        suspect = suspect | F.contains(F.lower("text"), F.lit(word))
+    text = F.when(suspect, F.col("text")).otherwise(F.lit(""))
     known, tokens = F.concat(*(_places(F.col("_screened"), p, n, k) for k, (p, n) in enumerate(PATTERNS[:3]))), _places(F.col("_screened"), *PATTERNS[3], 3)
     docs = docs.withColumn("_screened", text).withColumn("_known", F.when(F.col("_screened") != "", known)).withColumn("_tokens", F.when(F.col("_screened") != "", tokens))
     free = F.filter("_tokens", lambda t: ~F.exists("_known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    judged = F.transform(free, lambda t: F.struct(t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end"), _band(F.char_length(t["value"])).alias("band"), randomness(t["value"]).alias("p")))
+    judged = F.transform(randomness(free), lambda t: F.struct(t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end"), _band(t["n"]).alias("band"), t["p"].alias("p")))
     bare = F.transform("_known", lambda k: F.struct(k["start"].alias("start"), k["kind"].alias("kind"), k["end"].alias("end")))
     return docs.withColumn("_others", judged).withColumn("_known", bare).drop("_screened", "_tokens")
 
