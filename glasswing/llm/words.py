@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 3_000_000
-TABLE_SIZE = 1_500_000
+TABLE_SIZE = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
