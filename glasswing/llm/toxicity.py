@@ -115,7 +115,7 @@ class Index:
 
     def __init__(self, model: Model):
         self.model = model
-        self.blocks = model.weights.reshape(len(model.idf), -1, BLOCK)
+        self.blocks = model.weights.reshape(len(model.idf), model.weights.shape[1] // BLOCK, BLOCK)
         self.best = self.blocks.max(axis=2) if self.blocks.size else np.zeros((len(model.idf), 0), np.float32)
         self.known: dict[tuple, tuple] = {}
 
