@@ -102,21 +102,18 @@ def pixel_range(images: DataFrame) -> DataFrame:
     )
 
 
-def channel_stats(chw: DataFrame, max_channels: int = 4, tol: float = 1e-4, warn_pct: float = 20.0) -> DataFrame:
+def channel_stats(chw: DataFrame, tol: float = 1e-4, warn_pct: float = 20.0) -> DataFrame:
     g = pooled_moments(chw).select(F.col("min").alias("_gmin"), F.col("max").alias("_gmax"), F.lit(1).alias("_j"))
     j = chw.withColumn("_j", F.lit(1)).join(F.broadcast(g), "_j")
     hw = F.col("height") * F.col("width")
-    entries = []
-    for ch in range(max_channels):
-        vals = F.transform(F.slice("pixels", hw * ch + 1, hw), lambda v: v.cast("double"))
-        sat = F.size(F.filter(vals, lambda v: (F.abs(v - F.col("_gmin")) <= tol) | (F.abs(v - F.col("_gmax")) <= tol)))
-        entries.append(F.when(F.col("channels") > ch, F.struct(
-            F.lit(ch).alias("channel"), F.size(vals).alias("n"),
-            F.aggregate(vals, F.lit(0.0), lambda a, v: a + v).alias("s"),
-            F.aggregate(vals, F.lit(0.0), lambda a, v: a + v * v).alias("ss"),
-            F.array_min(vals).alias("mn"), F.array_max(vals).alias("mx"), sat.alias("sat"),
-        )))
-    per = j.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select("e.*")
+    channel = j.select("pixels", "_gmin", "_gmax", hw.alias("hw"), F.explode(F.sequence(F.lit(0), F.col("channels") - 1)).alias("channel"))
+    channel = channel.select("channel", "_gmin", "_gmax", F.transform(F.slice("pixels", F.col("hw") * F.col("channel") + 1, F.col("hw")), lambda v: v.cast("double")).alias("vals"))
+    sat = F.size(F.filter("vals", lambda v: (F.abs(v - F.col("_gmin")) <= tol) | (F.abs(v - F.col("_gmax")) <= tol)))
+    per = channel.select(
+        "channel", F.size("vals").alias("n"), F.aggregate("vals", F.lit(0.0), lambda a, v: a + v).alias("s"),
+        F.aggregate("vals", F.lit(0.0), lambda a, v: a + v * v).alias("ss"),
+        F.array_min("vals").alias("mn"), F.array_max("vals").alias("mx"), sat.alias("sat"),
+    )
     agg = per.groupBy("channel").agg(
         F.sum("n").cast("long").alias("n"), F.sum("s").alias("_s"), F.sum("ss").alias("_ss"),
         F.min("mn").alias("min"), F.max("mx").alias("max"), F.sum("sat").alias("_sat"),

@@ -283,89 +283,40 @@ def exact_median_fills(df: DataFrame, cols: list[str]) -> DataFrame:
     return grouped_median(long, ["column"], "value").select("column", F.col("median").alias("fill_value"))
 
 
-# Target inference by name, position, cardinality and type.
+# Words that a column to be predicted often ends in.
+OUTCOMES = frozenset("target label class outcome price value score y".split())
 
-# Name tokens that mark an identifier column; such a column is never the target.
-ID_TOKENS = {"guid", "id", "index", "key", "no", "num", "pk", "record", "row_num", "rownum", "serial", "uuid"}
-# Names and name tokens that strongly suggest a target.
-STRONG_TARGET_NAMES = {
-    "churn", "class", "click", "conversion", "cost", "default", "demand", "dependent", "diagnosis", "disease",
-    "fare", "fraud", "grade", "label", "loss", "outcome", "output", "pred", "price", "probability", "profit",
-    "quality", "rank", "rating", "response", "result", "revenue", "risk", "salary", "sales", "score", "spam",
-    "survival", "survived", "target", "temperature", "value", "wage", "y", "yield",
-}
-# Name tokens that weakly suggest a target.
-WEAK_TARGET_NAMES = {"amount", "category", "charge", "consumption", "energy", "income", "load", "result"}
 
+def target_fitness(stats, n_columns: int) -> float:
+    """How well a column would serve as the target, from 0 to 1.
 
-def _tokens(name: str) -> list[str]:
-    return [t for t in re.split(r"[_\-\s]+", name.lower()) if t]
-
-
-def score_target_candidates(stats_rows: list, n_columns: int) -> list[tuple]:
-    """Score rows of :func:`column_stats` (collected; one per column).
-
-    Returns (column, position, score, is_id) tuples.
+    The product of four shares, so one bad property rules a column out: can anything
+    be learned from its values, does its name read like an outcome, how late does it
+    stand, and is it easy to predict by type?
     """
-    out = []
-    for r in stats_rows:
-        toks = _tokens(r["column"])
-        if any(t in ID_TOKENS for t in toks):
-            out.append((r["column"], r["position"], -999.0, True))
-            continue
-        s = 0.0
-        name = r["column"].lower()
-        if name in STRONG_TARGET_NAMES:
-            s += 120
-        elif any(t in STRONG_TARGET_NAMES for t in toks):
-            s += 80
-        elif any(t in WEAK_TARGET_NAMES for t in toks):
-            s += 40
-        if r["position"] == n_columns - 1:
-            s += 15
-        nd = r["n_distinct"] or 0
-        if nd <= 2:
-            s += 25
-        elif nd <= 10:
-            s += 18
-        elif nd <= 20:
-            s += 8
-        else:
-            if r["kind"] == "integer" and r["n_rows"] and nd / r["n_rows"] > 0.9:
-                s -= 25
-            if r["kind"] == "float" and r["mean"] and r["sd"] is not None and r["sd"] / abs(r["mean"]) > 0.3:
-                s += 12
-        s += {"boolean": 12, "float": 5, "integer": 3, "string": -8}.get(r["kind"], 0)
-        out.append((r["column"], r["position"], float(s), False))
-    return out
+    rows, distinct = max(stats["n_rows"] or 0, 1), stats["n_distinct"] or 0
+    last_word = re.findall("[a-z0-9]+", stats["column"].lower())[-1:]
+    counted = stats["kind"] in ("integer", "string")
+    # A constant teaches nothing, and a key has no repeated values to learn from.
+    learnable = 0.0 if distinct < 2 else 0.02 if last_word == ["id"] else 1 - 0.95 * min(1.0, distinct / rows) ** 4 if counted else 1.0
+    named = 1.0 if OUTCOMES.intersection(last_word) else 0.35
+    late = 0.5 + 0.5 * (stats["position"] + 1) / n_columns
+    return learnable * named * late * (0.7 if stats["kind"] == "string" else 1.0)
 
 
 def infer_target(df: DataFrame, explicit: str | None = None) -> DataFrame:
-    """column, position, score, chosen, confidence for every column of ``df``."""
-    spark = df.sparkSession
-    cols = df.columns
-    if explicit is not None and explicit not in cols:
+    """column, position, score, chosen, confidence for every column of ``df``.
+
+    The fittest column is chosen, the later one on ties, unless the caller names one.
+    Confidence compares it with the runner-up.
+    """
+    if explicit is not None and explicit not in df.columns:
         raise ValueError(f"target column {explicit!r} is not in the table")
-    rows = column_stats(df, cols).collect()
-    scored = score_target_candidates(rows, len(cols))
-    scored.sort(key=lambda t: t[1])
-    candidates = [t for t in scored if not t[3]]
-    if explicit is not None:
-        chosen, conf = explicit, "HIGH"
-    elif len(cols) == 1:
-        chosen, conf = cols[0], "HIGH"
-    elif not candidates:
-        chosen, conf = scored[-1][0], "LOW"
-    else:
-        best = max(candidates, key=lambda t: (t[2], -t[1]))
-        others = [t[2] for t in candidates if t[0] != best[0]]
-        lead = best[2] - max(others) if others else best[2]
-        if best[2] >= 80 and lead >= 25:
-            conf = "HIGH"
-        elif best[2] >= 40 or lead >= 12:
-            conf = "MEDIUM"
-        else:
-            conf = "LOW"
-        chosen = best[0]
-    data = [(c, p, s, c == chosen, conf if c == chosen else None) for c, p, s, _ in scored]
-    return spark.createDataFrame(data, "column string, position int, score double, chosen boolean, confidence string")
+    stats = sorted(column_stats(df, df.columns).collect(), key=lambda r: r["position"])
+    ranked = sorted(((target_fitness(r, len(stats)), r["position"], r["column"]) for r in stats), reverse=True)
+    best, second = ranked[0][0], ranked[1][0] if len(ranked) > 1 else 0.0
+    share = best / (best + second) if best else 0.0
+    chosen = explicit or ranked[0][2]
+    confidence = "HIGH" if explicit else "LOW" if best < 0.1 or share < 0.55 else "HIGH" if share >= 0.65 else "MEDIUM"
+    data = [(name, place, fit, name == chosen, confidence if name == chosen else None) for fit, place, name in sorted(ranked, key=lambda r: r[1])]
+    return df.sparkSession.createDataFrame(data, "column string, position int, score double, chosen boolean, confidence string")

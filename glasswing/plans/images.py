@@ -58,8 +58,7 @@ def normalize_images(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def augment_images(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    train = chw(spark, root).where(F.col("split") == "train")
-    return IM.augment(train, seed=seed)
+    return IM.augment(chw(spark, root), seed=seed)
 
 
 # Reference SQL (DuckDB, tables as views under their names).
