@@ -19,12 +19,17 @@ def epoch_rollup_stream(spark: SparkSession, root: str, out: str | None = None)
     return S.read_history(spark, out)
 
 
-def training_events_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the event stream over the step log until it is consumed; return the events."""
+def training_events_stream(spark: SparkSession, root: str, out: str | None = None, ended: bool = True) -> DataFrame:
+    """Run the event stream over the step log until it is consumed; return the events.
+
+    Pass ``ended=False`` while the log still grows: events of epochs that may yet
+    change then wait for a later run with the same ``out``.
+    """
     out = out or scratch_path(spark, "events_stream")
     S.run_history_stream(spark, table_path(root, "train_steps"), out, os.path.join(out, "_checkpoint"),
                          with_events=True)
-    S.flush_events(spark, out)
+    if ended:
+        S.flush_events(spark, out)
     return S.read_events(spark, out)
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,21 +51,28 @@ def step_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
     )
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table, or None if nothing was written yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
     """Newest version of a versioned table, or None before the first write."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    df = _read(spark, path)
+    if df is None:
         return None
     top = df.agg(F.max("v")).first()[0]
     return df.where(F.col("v") == top).drop("v").dropDuplicates(keys)
 
 
 def _all_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).drop("v").dropDuplicates(keys)
-    except Exception:
-        return None
+    df = _read(spark, path)
+    return None if df is None else df.drop("v").dropDuplicates(keys)
 
 
 def _upsert(spark: SparkSession, updates: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -124,4 +132,7 @@ def read_history(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
-    return _all_rows(spark, os.path.join(out, "events"), EVENT_KEYS).select("run_id", "epoch", "event", "value")
+    events = _all_rows(spark, os.path.join(out, "events"), EVENT_KEYS)
+    if events is None:
+        events = training_events(read_history(spark, out)).where("false")
+    return events.select("run_id", "epoch", "event", "value")

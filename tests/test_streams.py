@@ -60,3 +60,23 @@ def test_many_micro_batches_with_late_and_repeated_rows(spark, sf, tmp_path):
     assert_same(S.read_history(spark, out).toPandas(), training.epoch_rollup(spark, sf).toPandas())
     assert_same(S.read_events(spark, out).toPandas(), training.training_events(spark, sf).toPandas())
     assert spark.read.parquet(os.path.join(out, "history")).select("v").distinct().count() >= 10
+
+
+def test_a_log_that_grows_between_runs_keeps_no_early_events(spark, sf, tmp_path):
+    """The first run sees half of the log, cut in the middle of epochs."""
+    steps = spark.read.parquet(os.path.join(sf, "train_steps.parquet"))
+    middle = steps.selectExpr("percentile_approx(cast(cast(logged_at as timestamp) as long), 0.5)").first()[0]
+    early = f"cast(cast(logged_at as timestamp) as long) <= {middle}"
+    log, out = str(tmp_path / "train_steps.parquet"), str(tmp_path / "out")
+    steps.where(early).coalesce(1).write.parquet(log)
+    streams.training_events_stream(spark, str(tmp_path), out=out, ended=False).count()
+    steps.where(f"not ({early})").coalesce(1).write.mode("append").parquet(log)
+    events = streams.training_events_stream(spark, str(tmp_path), out=out).toPandas()
+    assert_same(events, training.training_events(spark, sf).toPandas())
+
+
+def test_a_log_without_events_gives_an_empty_table(spark, sf, tmp_path):
+    steps = spark.read.parquet(os.path.join(sf, "train_steps.parquet"))
+    steps.where("epoch = 1").coalesce(1).write.parquet(str(tmp_path / "train_steps.parquet"))
+    events = streams.training_events_stream(spark, str(tmp_path), out=str(tmp_path / "out"))
+    assert events.columns == ["run_id", "epoch", "event", "value"] and events.count() == 0
