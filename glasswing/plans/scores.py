@@ -96,9 +96,12 @@ def scored_table_build(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(out)
 
 
-def fit_causes(spark: SparkSession, root: str) -> DataFrame:
+def fit_causes(spark: SparkSession, root: str, facts: DataFrame | None = None) -> DataFrame:
     """Likely causes of each model's regime from its scores, row counts and the
-    settings of its exported trees (model family, trees, depth, rate)."""
+    settings of its exported trees (model family, trees, depth, rate).
+
+    ``facts`` holds settings that the caller knows, one row per ``model_id``; they
+    take the place of what the exported trees say about those models."""
     from glasswing.operators.causes import fit_causes as rules
     from glasswing.plans import trees
 
@@ -108,8 +111,10 @@ def fit_causes(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
     )
-    facts = trees.model_facts(spark, root)
-    return rules(regimes, counts, facts)
+    known = trees.model_facts(spark, root)
+    if facts is not None:
+        known = known.join(facts, "model_id", "left_anti").unionByName(facts, allowMissingColumns=True)
+    return rules(regimes, counts, known)
 
 
 # Reference SQL (DuckDB, tables as views under their names).
