@@ -23,7 +23,8 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA([A-Z0-9]{16,})"
 HEX = r"([0-9a-f]{24,})"
 # The other candidates: encoded runs of 20 characters or more with both a letter and a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])((?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+=*+)"
+# An equals sign may stand in front, since a key is often the value of a setting or URL parameter.
+TOKEN = r"(?<![A-Za-z0-9+/_-])((?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+=*+)"
 KINDS = ("assign", "access", "hex", "random")
 PATTERNS = ((ASSIGN, 6), (ACCESS, 16), (HEX, 24), (TOKEN, 20))
 # A text without a long run and without any of these words holds no secret.

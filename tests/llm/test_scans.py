@@ -87,3 +87,12 @@ def test_secret_spans_and_redaction(spark):
     assert clean.columns == docs.columns and clean.count() == len(texts)
     texts_out = {r.doc_id: r.text for r in clean.collect()}
     assert texts_out[11] == 'é🙂 [SECRET]" and [SECRET]' and texts_out[13] == "see [SECRET] here" and texts_out[14] == "api_key=ab1"
+
+
+def test_random_values_of_any_setting_are_secrets(spark):
+    # Made-up credentials.
+    value = "".join(random.Random(7).choices(string.ascii_letters + string.digits + "+/", k=40))
+    names = ["aws_secret_access_key=", "private_key=", "https://example.org/file?sig=", "storage_account_key=", 'AccountKey="']
+    path = "set mode=some/ordinary/path/to/file1/file1/file1 here"
+    clean = secrets.redact(documents(spark, [*(f"set {name}{value} here" for name in names), path])).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == [*(f"set {name}[SECRET] here" for name in names), path]
