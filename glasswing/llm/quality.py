@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MAX_LOST = 0.5
+# Words over which the variety of a line is measured.
+STRETCH = 100
 
 # Phrases of site furniture; a line of text that holds one is no prose.
 BOILERPLATE = (
@@ -45,6 +47,23 @@ SCHEMA = (
 )
 
 
+def monotonous(words: list[bytes]) -> bool:
+    """Does a line of few distinct words repeat itself, or is it only long?
+
+    The share of distinct words falls with length in any prose, so it is taken as the
+    mean over stretches of equal length; the last one ends with the line.  A passage
+    longer than a stretch, said over and over, shows in the runs of five words instead,
+    which prose of any length seldom repeats.
+    """
+    n = len(words)
+    if n <= STRETCH:
+        return len(set(words)) < 0.2 * n
+    starts = [*range(0, n - STRETCH, STRETCH), n - STRETCH]
+    if sum(len(set(words[i : i + STRETCH])) for i in starts) < 0.2 * STRETCH * len(starts):
+        return True
+    return len(set(zip(*(words[k:] for k in range(5))))) < 0.2 * n
+
+
 def failed_rule(line: bytes) -> str | None:
     """The first rule that a line breaks, or None; blank lines break none."""
     words = line.split()
@@ -53,7 +72,8 @@ def failed_rule(line: bytes) -> str | None:
     n, size = len(words), sum(map(len, words))
     doubled = line.count(b"!!") + line.count(b"??")
     low = line.lower()
-    distinct = set(low.split())
+    low_words = low.split()
+    distinct = set(low_words)
     items = 1 + sum(line.count(d) for d in DIVIDERS)
     if items >= 4 and n <= 6 * items or MENU.issuperset(distinct):
         return "navigation"
@@ -61,7 +81,7 @@ def failed_rule(line: bytes) -> str | None:
         return "punctuation"
     if len(line) < 300 and not TRIGGERS.isdisjoint(distinct) and any(phrase in low for phrase in BOILERPLATE):
         return "boilerplate"
-    if n >= 8 and (len(distinct) < 0.2 * n or sum(map(eq, words, words[1:])) > 0.3 * n):
+    if n >= 8 and (len(distinct) < 0.2 * n and monotonous(low_words) or sum(map(eq, words, words[1:])) > 0.3 * n):
         return "repetition"
     return None
 

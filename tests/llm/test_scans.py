@@ -47,6 +47,17 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert [r.text for r in kept.orderBy("doc_id").collect()] == [prose_lines, prose_lines]
 
 
+@pytest.mark.parametrize("n", [100, 2_000, 50_000])
+def test_repetition_means_the_same_at_every_length(n):
+    rng, words = random.Random(5), list(dict.fromkeys(prose(8, 6_000)))
+    varied = " ".join(rng.choices(words, [1 / (i + 3) for i in range(len(words))], k=n)).encode()
+    assert quality.failed_rule(varied) is None
+    assert quality.judge(varied, quality.MAX_LOST)[6:8] == (True, 0.0)
+    assert quality.failed_rule(" ".join(rng.choices(words[:12], k=n)).encode()) == "repetition"
+    passage = words[:150]
+    assert n < 2_000 or quality.failed_rule(" ".join(passage * (n // 150)).encode()) == "repetition"
+
+
 @pytest.mark.parametrize("text,labels", [
     ("Released under the MIT License.", "mit"),
     ("Licensed under the Apache License, Version 2.0", "apache"),
