@@ -1,14 +1,15 @@
 """Licence scans by ordered signature rules.
 
 A text is read as lower-case words joined by single spaces, so a signature needs
-no rule for punctuation or line breaks.  A rule runs only where its keyword
-occurs.  Detections overlap (an LGPL title holds a GPL title); the rule of higher
+no rule for punctuation or line breaks.  A rule runs only where the keywords of its
+signature occur.  Detections overlap (an LGPL title holds a GPL title); the rule of higher
 priority wins and suppresses what lies inside its interval.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -173,8 +174,6 @@ GRANT = "(?:(?:dual )?licensed|released|distributed|available|published|provided
 # Phrases that are always reported, whatever suppresses them: label | phrase.
 PINNED = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-GATES = (b"licen", b"copyright", b"public domain", b"spdx", b"creativecommons", b"creative commons", b"redistribut", b"cc by", b"cc-by", b"cc0", b"gpl", b"permission", b"warranty", b"proprietary", b"prohibited", b"unencumbered", b"wtfpl", b"gnu.org")
-
 WORDS_ONLY = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isdigit() and c < 128 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 SCHEMA = (
@@ -185,24 +184,20 @@ SCHEMA = (
 
 class Rule(NamedTuple):
     label: str
-    keywords: tuple[bytes, ...]
+    keywords: tuple[tuple[bytes, ...], ...]
     pattern: re.Pattern
     priority: int
     weight: float
 
 
-def _keywords(signature: str) -> tuple[bytes, ...]:
-    """Words of which every match of the signature holds at least one."""
-    flat, depth = "", 0
-    for part in re.split(r"(\(\?:|\)\??)", signature):
-        depth += part == "(?:"
-        if part.startswith(")"):
-            depth -= 1
-            flat += "~"
-        elif depth == 0 and part != "(?:":
-            flat += part
-    sides = [[w for w in side.split() if w.isalnum()] for side in flat.split("|")]
-    return tuple(max(words, key=len).encode() for words in sides) if all(sides) else (b"",)
+def _keywords(signature: str) -> tuple[tuple[bytes, ...], ...]:
+    """For each alternative of the signature, the phrases that every match of it holds, with the spaces around it."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", signature)
+    if group:
+        inner = ["~"] if group[2] else group[1].split("|")
+        return tuple(dict.fromkeys(side for part in inner for side in _keywords(signature[: group.start()] + part + signature[group.end() :])))
+    varying = r"~|(?:\[[^]]*\]|\\w\+|\.\{[0-9,]+\}|.(?=\?))\??"
+    return tuple(tuple(run.encode() for run in re.split(varying, f" {side} ") if run.strip()) for side in signature.split("|"))
 
 
 @cache
@@ -222,17 +217,23 @@ def rules() -> tuple[Rule, ...]:
     for line in SENTENCES.strip().splitlines():
         label, sentence = (x.strip() for x in line.split(" | "))
         add(label, sentence, 3, 0.9)
-    return tuple(sorted(out, key=lambda r: -r.priority))
+    # Long words of many rules are looked up first, as one missing word rules out many; then the phrases.
+    uses = Counter(word for rule in out for side in rule.keywords for word in set(b" ".join(side).split()) if len(word) > 4)
+    first = lambda side: (*sorted(uses.keys() & set(b" ".join(side).split()), key=lambda word: (-uses[word], word))[:2], *side)
+    return tuple(sorted((r._replace(keywords=tuple(map(first, r.keywords))) for r in out), key=lambda r: -r.priority))
 
 
 def detect(text: bytes) -> list[tuple[str, int, int, float]]:
     """(label, start, end, weight) of the surviving detections in a text of spaced normal words."""
     found, present = [], {}
+
+    def holds(keyword: bytes) -> bool:
+        if keyword not in present:
+            present[keyword] = keyword in text
+        return present[keyword]
+
     for rule in rules():
-        for keyword in rule.keywords:
-            if keyword not in present:
-                present[keyword] = keyword in text
-        if any(present[keyword] for keyword in rule.keywords):
+        if any(all(map(holds, side)) for side in rule.keywords):
             found += [(-rule.priority, m.start() - m.end(), m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
     kept = []
     # Surest and longest first; what lies inside a kept interval is suppressed.
@@ -245,9 +246,6 @@ def detect(text: bytes) -> list[tuple[str, int, int, float]]:
 def scan_text(text: bytes) -> tuple:
     """One text's row, in the order of the schema after ``doc_id``."""
     words = text.translate(WORDS_ONLY).split()
-    low = text.lower()
-    if not any(g in low for g in GATES):
-        return len(words), 0, None, None, "", "", 0.0, []
     line = b" " + b" ".join(words) + b" "
     places = sorted((m.start(), label) for phrase, label in PINNED.items() for m in re.finditer(f"(?<= ){phrase}(?= )".encode(), line))
     found = detect(line)

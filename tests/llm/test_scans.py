@@ -64,6 +64,9 @@ def test_repetition_means_the_same_at_every_length(n):
     ("GNU Lesser General Public License v3", "gpl,lgpl"),
     ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"),
     ("Redistributions in binary form must reproduce the above copyright notice", "bsd"),
+    ("This file is placed in the public\ndomain", "public-domain"),
+    ("Creative\nCommons Attribution", "cc-by"),
+    ("NASA Open Source Agreement", "nasa"),
     ("We permit mittens and a licence to knit", ""),
 ])
 def test_licence_labels(text, labels):
@@ -77,10 +80,25 @@ def test_licence_places_count_words(spark):
     assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 12
 
 
+def example(signature, rng):
+    """A text that a signature matches."""
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", signature):
+        part = "" if group[2] and rng.random() < 0.5 else rng.choice(group[1].split("|"))
+        signature = signature[: group.start()] + part + signature[group.end() :]
+    text = re.sub(r"\.\{\d,\d+\}", "x", rng.choice(signature.split("|"))).replace(r"\w+", "oo")
+    text = re.sub(r"\[(\w)[^]]*\]", r"\1", text)
+    return re.sub(r"(.)\?", lambda m: rng.choice(["", m[1]]), text)
+
+
 def test_each_rule_has_its_keyword():
-    assert len(licenses.rules()) > 300
-    for line in licenses.SENTENCES.strip().splitlines():
-        assert all(k.decode() in line for k in licenses._keywords(line.split(" | ")[1]))
+    assert len(licenses.rules()) > 300 and all(all(rule.keywords) for rule in licenses.rules())
+    rng = random.Random(3)
+    for line in (licenses.TITLES.strip() + "\n" + licenses.SENTENCES.strip()).splitlines():
+        for _ in range(8):
+            text = f" {example(line.split(' | ')[-1], rng)} ".encode()
+            matching = [rule for rule in licenses.rules() if rule.pattern.search(text)]
+            assert matching and licenses.scan_text(text)[5], text
+            assert all(any(all(k in text for k in side) for side in rule.keywords) for rule in matching), text
 
 
 def test_secret_spans_and_redaction(spark):
