@@ -25,6 +25,37 @@ def kernel_matrix(a: np.ndarray, b: np.ndarray, kernel: str, gamma: float, degre
     raise ValueError(f"unsupported kernel {kernel!r}")
 
 
+def fit(df: DataFrame, vec: str, target: str, support: np.ndarray, ridge: float, gamma: float) -> tuple[float, np.ndarray]:
+    """Intercept and duals of an RBF kernel ridge regression over a given support set, from all rows.
+
+    The kernels to the support vectors are the features of a least-squares fit, so each
+    task adds up its part of their products, and the driver solves one system of the
+    size of the support set.  If that set is the whole table, this is the exact kernel ridge.
+    """
+    import pandas as pd
+
+    size = len(support) + 2
+
+    def run(batches):
+        total = np.zeros((size, size))
+        for b in batches:
+            if len(b):
+                x = np.vstack([np.asarray(v, dtype=np.float64) for v in b[vec]])
+                k = kernel_matrix(x, support, "rbf", gamma, 3, 1.0)
+                columns = np.column_stack([k, np.ones(len(b)), b[target]])
+                total += columns.T @ columns
+        i, j = np.indices(total.shape)
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "v": total.ravel()})
+
+    sums = np.zeros((size, size))
+    for i, j, v in df.select(vec, target).mapInPandas(run, "i long, j long, v double").groupBy("i", "j").sum("v").collect():
+        sums[i, j] = v
+    intercept = sums[-2, -1] / sums[-2, -2]
+    penalty = ridge * kernel_matrix(support, support, "rbf", gamma, 3, 1.0)
+    duals = np.linalg.lstsq(sums[:-2, :-2] + penalty, sums[:-2, -1] - intercept * sums[:-2, -2], rcond=None)[0]
+    return float(intercept), duals
+
+
 def contributions(df: DataFrame, key: str, vec: str, support: list[tuple[int, list[float], float]],
                   intercept: float, kernel: str = "rbf", gamma: float = 0.1, degree: int = 3,
                   coef0: float = 1.0, top: int = 5) -> DataFrame:

@@ -46,23 +46,25 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 10, se
 
 
 def kernel_contributions(spark: SparkSession, root: str, n_support: int = 64, ridge: float = 1.0,
-                         seed: int = 42, top: int = 5) -> DataFrame:
+                         seed: int = 42, top: int = 5, support: DataFrame | None = None,
+                         intercept: float = 0.0) -> DataFrame:
     """Explain an RBF kernel model of the standardised housing features.
 
-    The model is a kernel ridge fit on a seeded sample of ``n_support``
-    training rows (a bounded support set solved on the driver); every row is
-    then scored and its five largest support contributions listed.
+    ``support`` holds a trained model: ``sv_id``, ``x`` (standardised features)
+    and ``dual`` of each support vector, with the model's ``intercept``.  Without
+    it, a kernel ridge regression is fitted on all training rows; its support
+    vectors are a seeded sample of ``n_support`` of them.  Every row is then
+    scored and its five largest support contributions listed.
     """
     z = prepare.standardize(H.load(spark, root), H.FEATURES, ~H.is_test(), [H.KEY, H.TARGET])
     z = LS.complete_rows(z, H.FEATURES, H.TARGET).select(
         H.KEY, F.col(H.TARGET).cast("double").alias("y"), F.array(*H.FEATURES).alias("x"))
-    train = z.where(~H.is_test())
-    sample = prepare.sample_n(train, H.KEY, n_support, seed).collect()
-    s = np.array([r["x"] for r in sample])
-    y = np.array([r["y"] for r in sample])
     gamma = 1.0 / len(H.FEATURES)
-    k = KN.kernel_matrix(s, s, "rbf", gamma, 3, 1.0)
-    intercept = float(y.mean())
-    duals = np.linalg.solve(k + ridge * np.eye(len(y)), y - intercept)
-    support = [(int(r[H.KEY]), list(map(float, r["x"])), float(d)) for r, d in zip(sample, duals)]
-    return KN.contributions(z, H.KEY, "x", support, intercept, "rbf", gamma, top=top)
+    if support is None:
+        train = z.where(~H.is_test())
+        sample = prepare.sample_n(train, H.KEY, n_support, seed).collect()
+        intercept, duals = KN.fit(train, "x", "y", np.array([r["x"] for r in sample]), ridge, gamma)
+        vectors = [(int(r[H.KEY]), list(map(float, r["x"])), float(d)) for r, d in zip(sample, duals)]
+    else:
+        vectors = [(int(r["sv_id"]), list(map(float, r["x"])), float(r["dual"])) for r in support.collect()]
+    return KN.contributions(z, H.KEY, "x", vectors, intercept, "rbf", gamma, top=top)
