@@ -8,6 +8,7 @@ one stage only.  All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glasswing.llm import jaccard, jobs, packing, quality, repeats, secrets
 from glasswing.llm.components import written
@@ -20,10 +21,19 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    groups = jaccard.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the row with the smallest ``doc_id`` of each group of near duplicates.
+
+    Ids may repeat or be missing, so rows are told apart by a key of their own, which is
+    written with them, as it could change if it were computed again.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = written(jaccard.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")), "groups")
+    linked = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"), "component_id")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = members.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    copies = members.select("_row").join(firsts.select("_row"), "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,3 +51,10 @@ def test_pipeline_keeps_the_columns_and_packs_what_is_left(spark, odd):
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, odd).columns == docs.columns
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, other = (" ".join(prose(seed, 60)) for seed in (21, 22, 23, 24))
+    rows = [(5, one), (5, one), (None, two), (None, two), (9, three), (3, three), (9, other), (None, one)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(5, one), (0, two), (3, three), (9, other)])
