@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glasswing.llm import jaccard, languages, lattice, licenses, packing, pieces, quality, repeats, secrets, toxicity
+from glasswing.llm import annuli, balltree, jaccard, languages, lattice, licenses, packing, pieces, quality, repeats, secrets, toxicity
 from glasswing.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -92,3 +92,13 @@ def vector_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Where each piece of every document goes in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, tables, "documents"), tokenizer_file(WORD_MODEL, folder))
+
+
+def vector_top_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    return annuli.top_products(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to look for leaked passages."""
+    return balltree.ranked(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
