@@ -8,7 +8,7 @@ jobs that need a train/test division; the seeded split is a separate job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,15 +165,19 @@ def median_impute_approx(spark: SparkSession, root: str, out: str | None = None)
     return fills
 
 
+def category() -> Column:
+    """The coast category without outer white space and in upper case."""
+    return F.upper(F.regexp_replace(F.col("ocean_proximity"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
+
+
 def prepared_housing(spark: SparkSession, root: str) -> DataFrame:
     """Declared-schema read, copies dropped, exact median fills, ratio features."""
     raw = spark.read.schema(SCHEMA).parquet(table_path(root, "housing")).dropDuplicates([KEY])
     fills = prepare.exact_median_fills(raw, NUMERIC)
     filled = prepare.fill_with(raw, fills, NUMERIC)
-    ocean = F.upper(F.regexp_replace(F.col("ocean_proximity"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
     return filled.select(
         KEY, "longitude", "latitude", "housing_median_age", "households", "median_income",
-        ocean.alias("ocean_proximity"),
+        category().alias("ocean_proximity"),
         TARGET,
         F.try_divide("total_rooms", F.nullif(F.col("households"), F.lit(0.0))).alias("rooms_per_household"),
         F.try_divide("total_bedrooms", F.nullif(F.col("total_rooms"), F.lit(0.0))).alias("bedrooms_per_room"),
