@@ -19,12 +19,16 @@ the map side.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glasswing.functions.columns import clean
+from glasswing.operators.convex import columns, summed
 
 
 @dataclass
@@ -34,7 +38,7 @@ class Node:
     right: int | None
     feature: str | None
     threshold: float | None
-    value: float | None
+    value: float | list[float] | None  # class shares in classification trees
 
     @property
     def is_leaf(self) -> bool:
@@ -91,15 +95,14 @@ class Ensemble:
         return sorted({n.feature for t in self.trees for n in t.nodes.values() if n.feature})
 
 
-def load_ensembles(nodes: DataFrame) -> dict[str, Ensemble]:
-    """Read a nodes table (model-sized) into ensembles, trees in ``tree`` order."""
+def load_ensembles(nodes: DataFrame, output: str = "value") -> dict[str, Ensemble]:
+    """Read a nodes table (model-sized) into ensembles, trees in ``tree`` order; leaves hold ``output``."""
     rows = nodes.dropDuplicates(["model_id", "tree", "node"]).collect()
     models: dict[str, dict[int, Tree]] = {}
     for r in rows:
         trees = models.setdefault(r["model_id"], {})
         t = trees.setdefault(r["tree"], Tree(r["tree"], float(r["tree_weight"])))
-        t.nodes[r["node"]] = Node(r["node"], r["left_child"], r["right_child"], r["feature"],
-                                  r["threshold"], r["value"])
+        t.nodes[r["node"]] = Node(r["node"], r["left_child"], r["right_child"], r["feature"], r["threshold"], r[output])
     return {m: Ensemble(m, [ts[k] for k in sorted(ts)]) for m, ts in sorted(models.items())}
 
 
@@ -112,8 +115,6 @@ class Router:
     """
 
     def __init__(self, models: dict[str, Ensemble]):
-        import numpy as np
-
         self.models = models
         self.features = sorted({f for e in models.values() for f in e.features})
         fidx = {f: i for i, f in enumerate(self.features)}
@@ -137,7 +138,7 @@ class Router:
         for i, (_, t) in enumerate(self.slots):
             for k, nd in t.nodes.items():
                 if nd.is_leaf:
-                    self.value[i, k] = np.nan if nd.value is None else nd.value
+                    self.value[i, k] = nd.value if isinstance(nd.value, float) else np.nan
                 else:
                     usable = nd.feature in fidx and nd.threshold is not None
                     self.feat[i, k] = fidx[nd.feature] if usable else self.missing_slot
@@ -148,6 +149,36 @@ class Router:
             d = t.depths()
             self.depth = max(self.depth, max(d.values()) if d else 0)
 
+    def walk(self, x: np.ndarray) -> np.ndarray:
+        """The node at which each row (features in the order of ``features``) ends in each tree."""
+        x = np.hstack([x, np.full((len(x), 1), np.nan)])
+        rows, trees = np.arange(len(x))[:, None], np.arange(len(self.slots))[None, :]
+        node = np.zeros((len(x), len(self.slots)), np.int64)
+        for _ in range(self.depth):
+            feature = self.feat[trees, node]
+            value = x[rows, np.maximum(feature, 0)]
+            moves = (feature >= 0) & ~np.isnan(value)
+            node = np.where(moves, np.where(value <= self.thr[trees, node], self.left[trees, node], self.right[trees, node]), node)
+        return node
+
+    def leaves(self, node: np.ndarray) -> np.ndarray:
+        """Outputs of the trees for the nodes that :meth:`walk` found; NaN where a path ended early."""
+        trees = np.arange(len(self.slots))[None, :]
+        return np.where(self.feat[trees, node] >= 0, np.nan, self.value[trees, node])
+
+    def inputs(self, df: DataFrame, keep: list[str]) -> tuple[DataFrame, list[str]]:
+        """The kept columns and the split features, under names that don't clash."""
+        names = [f"_f{i}" for i in range(len(self.features))]
+        return df.select(*keep, *[clean(f).alias(n) for f, n in zip(self.features, names)]), names
+
+
+def lists(values: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column of lists, NaN as null."""
+    flat = values.ravel()
+    mask = np.isnan(flat) if flat.dtype.kind == "f" else None
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(flat, mask=mask))
+
+
 def route(df: DataFrame, models: dict[str, Ensemble], keep: list[str]) -> tuple[DataFrame, Router]:
     """keep..., ``_term`` array<int> and ``_leaf`` array<double> over all trees.
 
@@ -155,40 +186,18 @@ def route(df: DataFrame, models: dict[str, Ensemble], keep: list[str]) -> tuple[
     the split features; the model (a few small arrays) ships with the task.
     Each tree level is one vectorised gather over the batch.
     """
-    import numpy as np
-
     router = Router(models)
-    feats = router.features
-    src = df.select(*keep, *[clean(f).alias(f"_f{i}") for i, f in enumerate(feats)])
+    src, names = router.inputs(df, keep)
     fields = [src.schema[k] for k in keep]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
-                       + ["_term array<int>", "_leaf array<double>"])
-    fcols = [f"_f{i}" for i in range(len(feats))]
-    feat, thr, left, right, value, depth = (router.feat, router.thr, router.left, router.right,
-                                            router.value, router.depth)
-    n_trees = feat.shape[0]
-
-    def run(batches):
-        trees = np.arange(n_trees)[None, :]
-        for b in batches:
-            x = b[fcols].to_numpy(dtype=float, na_value=np.nan)
-            x = np.hstack([x, np.full((x.shape[0], 1), np.nan)])
-            rows = np.arange(x.shape[0])[:, None]
-            node = np.zeros((x.shape[0], n_trees), dtype=np.int64)
-            for _ in range(depth):
-                f = feat[trees, node]
-                inner = f >= 0
-                v = x[rows, np.where(inner, f, 0)]
-                move = inner & ~np.isnan(v)
-                nxt = np.where(v <= thr[trees, node], left[trees, node], right[trees, node])
-                node = np.where(move, nxt, node)
-            leaf = np.where(feat[trees, node] >= 0, np.nan, value[trees, node])
-            out = b[keep].copy()
-            out["_term"] = list(node.astype("int32"))
-            out["_leaf"] = [[None if np.isnan(v) else float(v) for v in r] for r in leaf]
-            yield out
-
-    return src.mapInPandas(run, schema), router
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["_term array<int>", "_leaf array<double>"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node = router.walk(columns(batch, names))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k) for k in keep), lists(node.astype(np.int32)), lists(router.leaves(node))], names=[*keep, "_term", "_leaf"])
+
+    return src.mapInArrow(run, schema), router
 
 
 def model_leaves(router: Router, model: str) -> Column:
@@ -258,22 +267,6 @@ def path_table(spark: SparkSession, models: dict[str, Ensemble]) -> DataFrame:
     )
 
 
-def node_table(spark: SparkSession, models: dict[str, Ensemble]) -> DataFrame:
-    """model_id, tree, node, depth, parent, feature, threshold, is_leaf, left, right."""
-    rows = []
-    for m, e in models.items():
-        for t in e.trees:
-            depths, parents = t.depths(), t.parents()
-            for n, nd in t.nodes.items():
-                rows.append((m, t.tree, n, depths.get(n), parents.get(n), nd.feature, nd.threshold,
-                             nd.is_leaf, nd.left, nd.right))
-    return spark.createDataFrame(
-        rows,
-        "model_id string, tree int, node int, depth int, parent int, feature string, threshold double, "
-        "is_leaf boolean, left_child int, right_child int",
-    )
-
-
 def _slot_columns(router: Router):
     """Literal arrays mapping a flat tree position to its model and tree number."""
     return (F.array(*[F.lit(m) for m, _ in router.slots]), F.array(*[F.lit(t.tree) for _, t in router.slots]))
@@ -309,64 +302,157 @@ def decision_paths(df: DataFrame, models: dict[str, Ensemble], key: str) -> Data
                          F.when(F.col("is_leaf"), F.col("value")).alias("value"))
 
 
-def responses(df: DataFrame, models: dict[str, Ensemble], target: str, boosted: set[str]) -> DataFrame:
-    """model_id, tree, terminal, response for every row of ``df`` and tree.
+def end_sums(df: DataFrame, router: Router, keep: list[str], size: int,
+             measure: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``size`` sums over the rows that end at each node: an array (trees, nodes, size).
 
-    For boosted models the response of tree t is the target minus the weighted
-    outputs of trees 0..t-1 (NULL once an earlier path stopped early); for the
-    others it is the target.
+    ``measure`` gives the numbers of a batch, of shape (rows, trees, size), from its kept columns and the
+    nodes where its rows end.  Only sums leave the tasks.
     """
-    routed, router = route(df.select(clean(target).alias("_y"), *[clean(f).alias(f) for f in
-                                                                  sorted({f for e in models.values() for f in e.features})]),
-                           models, ["_y"])
-    parts = []
-    for m, e in models.items():
-        start, n = router.offsets[m]
-        if m in boosted:
-            cum = prefix_sums(model_leaves(router, m), e)
-            resp = F.concat(F.array(F.col("_y")), F.transform(F.slice(cum, 1, n - 1), lambda c: F.col("_y") - c)) \
-                if n > 1 else F.array(F.col("_y"))
-        else:
-            resp = F.array_repeat(F.col("_y"), n)
-        parts.append(resp)
-    routed = routed.withColumn("_resp", F.concat(*parts))
-    mids, tids = _slot_columns(router)
-    ex = routed.select(F.posexplode(F.arrays_zip(F.col("_term").alias("t"), F.col("_resp").alias("r"))).alias("_p", "z"))
-    return ex.select(F.element_at(mids, F.col("_p") + 1).alias("model_id"),
-                     F.element_at(tids, F.col("_p") + 1).alias("tree"),
-                     F.col("z.t").alias("terminal"), F.col("z.r").alias("response"))
+    src, names = router.inputs(df, keep)
+    trees, width = router.feat.shape
+
+    def run(batch: pa.RecordBatch) -> np.ndarray:
+        node = router.walk(columns(batch, names))
+        at = (np.arange(trees) * width + node).ravel()
+        values = measure(batch, node).reshape(len(at), size)
+        return np.stack([np.bincount(at, values[:, i], trees * width) for i in range(size)], axis=1).ravel()
+
+    return summed(src, run, trees * width * size).reshape(trees, width, size)
+
+
+def ends_below(tree: Tree, reached: np.ndarray) -> dict[int, list[int]]:
+    """For each node, the nodes at or below it where rows end."""
+    out: dict[int, list[int]] = {n: [] for n in tree.nodes}
+    for end in np.flatnonzero(reached).tolist():
+        for node, _ in tree.path_to(end):
+            out[node].append(end)
+    return out
 
 
 def split_gains(df: DataFrame, models: dict[str, Ensemble], target: str, boosted: set[str]) -> DataFrame:
-    """Cover, variance and variance reduction of every inner node, measured on ``df``."""
-    spark = df.sparkSession
-    resp = responses(df, models, target, boosted).where(F.col("response").isNotNull())
-    paths = path_table(spark, models).select("model_id", "tree", "terminal", "node")
-    visits = resp.join(F.broadcast(paths), ["model_id", "tree", "terminal"])
-    stats = visits.groupBy("model_id", "tree", "node").agg(
-        F.count(F.lit(1)).alias("cover"), F.var_pop("response").alias("impurity")
-    )
-    nodes = node_table(spark, models)
-    inner = nodes.where(~F.col("is_leaf"))
-    left = stats.select("model_id", "tree", F.col("node").alias("left_child"),
-                        F.col("cover").alias("cl"), F.col("impurity").alias("il"))
-    right = stats.select("model_id", "tree", F.col("node").alias("right_child"),
-                         F.col("cover").alias("cr"), F.col("impurity").alias("ir"))
-    j = (
-        inner.join(stats, ["model_id", "tree", "node"])
-        .join(left, ["model_id", "tree", "left_child"], "left")
-        .join(right, ["model_id", "tree", "right_child"], "left")
-    )
-    gain = F.when(
-        (F.col("cl") > 0) & (F.col("cr") > 0),
-        F.col("impurity") - F.col("cl") / F.col("cover") * F.col("il") - F.col("cr") / F.col("cover") * F.col("ir"),
-    )
+    """Cover, variance and variance reduction of every inner node, measured on ``df``.
+
+    For boosted models the response of tree t is the target minus the weighted outputs of the trees
+    before it (rows whose earlier paths stopped early are left out); for the others it is the target.
+    """
+    router = Router(models)
+    rows = df.select(clean(target).alias("_y"), *router.features).where("_y is not null")
+
+    def responses(batch: pa.RecordBatch, node: np.ndarray) -> np.ndarray:
+        y, leaves, parts = columns(batch, ["_y"]), router.leaves(node), []
+        for m, e in models.items():
+            start, n = router.offsets[m]
+            before = np.zeros((len(y), n))
+            if m in boosted:
+                before[:, 1:] = np.cumsum(leaves[:, start : start + n] * [t.weight for t in e.trees], axis=1)[:, :-1]
+            parts.append(y - before)
+        return np.hstack(parts)
+
+    def totals(batch: pa.RecordBatch, node: np.ndarray) -> np.ndarray:
+        response = responses(batch, node)
+        return np.stack([~np.isnan(response), np.nan_to_num(response)], axis=2)
+
+    sums = end_sums(rows, router, ["_y"], 2, totals)
+    means = sums[:, :, 1] / np.maximum(sums[:, :, 0], 1)
+
+    def squares(batch: pa.RecordBatch, node: np.ndarray) -> np.ndarray:
+        # Around the mean of their own node, so that equal responses vary by exactly nothing.
+        return np.nan_to_num(responses(batch, node) - means[np.arange(len(means)), node]) ** 2
+
+    spread = end_sums(rows, router, ["_y"], 1, squares)[:, :, 0]
+    table = []
+    for i, (m, tree) in enumerate(router.slots):
+        depths, parents, known = tree.depths(), tree.parents(), {}
+        for n, ends in ends_below(tree, sums[i, :, 0]).items():
+            if ends:
+                count, mean = sums[i, ends, 0], means[i, ends]
+                away = mean - (count @ mean) / count.sum()
+                known[n] = count.sum(), (spread[i, ends].sum() + count @ (away * away)) / count.sum()
+        for n, (cover, variance) in known.items():
+            node = tree.nodes[n]
+            if node.is_leaf:
+                continue
+            sides = [known.get(c) for c in (node.left, node.right)]
+            gain = None if None in sides else float(variance - sum(c / cover * v for c, v in sides))
+            table.append((m, tree.tree, n, depths.get(n), node.feature, parents.get(n), int(cover), float(variance), gain))
     w = Window.partitionBy("model_id").orderBy(F.col("gain").desc_nulls_last(), F.col("tree"), F.col("node"))
-    out = j.select("model_id", "tree", "node", "depth", "feature", "parent",
-                   F.col("cover").cast("long").alias("cover"), "impurity", gain.alias("gain"))
+    out = df.sparkSession.createDataFrame(
+        table, "model_id string, tree int, node int, depth int, feature string, parent int, cover bigint, impurity double, gain double")
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def impurities(counts: np.ndarray) -> np.ndarray:
+    """Gini impurity and entropy (in bits) of class counts."""
+    p = counts[counts > 0] / counts.sum()
+    return np.array([1 - (p * p).sum(), -(p * np.log2(p)).sum()])
+
+
+def class_split_gains(df: DataFrame, models: dict[str, Ensemble], label: str, classes: int) -> DataFrame:
+    """How much each inner node of classification trees reduces Gini impurity and entropy on ``df``.
+
+    ``label`` counts the classes from 0.  Gains are null when a child gets no rows.
+    """
+    router = Router(models)
+
+    def measure(batch: pa.RecordBatch, node: np.ndarray) -> np.ndarray:
+        own = batch.column(label).to_numpy()[:, None] == np.arange(classes)
+        return np.broadcast_to(own[:, None, :], (*node.shape, classes))
+
+    table = []
+    for (m, tree), sums in zip(router.slots, end_sums(df, router, [label], max(1, classes), measure) if classes else []):
+        depths = tree.depths()
+        counts = {n: sums[ends].sum(axis=0) for n, ends in ends_below(tree, sums.any(axis=1)).items() if ends}
+        for n, own in counts.items():
+            node = tree.nodes[n]
+            if node.is_leaf:
+                continue
+            before, gains, sides = impurities(own), [None, None], [counts.get(c) for c in (node.left, node.right)]
+            if all(side is not None for side in sides):
+                found = before - sum(side.sum() * impurities(side) for side in sides) / own.sum()
+                gains = np.where(found < 1e-12, 0.0, found).tolist()
+            table.append((m, tree.tree, n, depths.get(n), node.feature, int(own.sum()), float(before[0]), gains[0], float(before[1]), gains[1]))
+    return df.sparkSession.createDataFrame(
+        table, "model_id string, tree bigint, node bigint, depth int, feature string, cover bigint, "
+               "gini double, gini_gain double, entropy double, entropy_gain double")
+
+
+def class_votes(df: DataFrame, models: dict[str, Ensemble], classes: list[str], key: str) -> DataFrame:
+    """``key, model_id, class, prob, votes, share, is_winner`` for every row, model and class.
+
+    Leaves hold the shares of the classes.  Ties go to the first class.  A row gets nothing from a
+    model in which one of its paths ends before a leaf with shares.
+    """
+    router = Router(models)
+    src, names = router.inputs(df, [key])
+    shares = np.full((*router.feat.shape, len(classes)), np.nan)
+    for i, (_, tree) in enumerate(router.slots):
+        for n, node in tree.nodes.items():
+            if node.is_leaf and node.value is not None and len(node.value) == len(classes):
+                shares[i, n] = [np.nan if v is None else v for v in node.value]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf = shares[np.arange(len(router.slots)), router.walk(columns(batch, names))]
+            for m, (start, n) in router.offsets.items():
+                own = leaf[:, start : start + n]
+                full = np.flatnonzero(~np.isnan(own).any(axis=(1, 2)))
+                own = own[full]
+                prob = np.einsum("rtc,t->rc", own, np.array([t.weight for t in models[m].trees]))
+                votes = (own.argmax(axis=2)[:, :, None] == np.arange(len(classes))).sum(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(key).take(pa.array(full)), pa.array([m] * len(full), pa.string()), lists(prob), lists(votes.astype(np.int32)), pa.array(prob.argmax(axis=1).astype(np.int32))],
+                    names=[key, "model_id", "prob", "votes", "winner"])
+
+    kind = src.schema[key].dataType.simpleString()
+    scored = src.mapInArrow(run, f"`{key}` {kind}, model_id string, prob array<double>, votes array<int>, winner int")
+    trees = F.aggregate("votes", F.lit(0), lambda a, v: a + v)
+    every = scored.select(key, "model_id", "winner", trees.alias("trees"), F.posexplode(F.arrays_zip("prob", "votes")).alias("at", "entry"))
+    return every.select(
+        key, "model_id", F.get(F.array(*map(F.lit, classes)), F.col("at")).alias("class"), F.col("entry.prob").alias("prob"),
+        F.col("entry.votes").alias("votes"), (F.col("entry.votes") / F.col("trees")).alias("share"), (F.col("at") == F.col("winner")).alias("is_winner"))
+
+
 def feature_gains(gains: DataFrame) -> DataFrame:
     g = gains.where(F.col("gain").isNotNull())
     agg = g.groupBy("model_id", "feature").agg(
