@@ -6,9 +6,11 @@ Pipeline: ``readStream`` of the step files -> watermark on ``logged_at`` ->
 streaming ``groupBy(run_id, epoch)`` in update mode, whose state holds the
 running sums of every epoch -> ``foreachBatch``:
 
-* the changed history rows are upserted into a versioned table
-  (``<out>/history``, one partition ``v`` per micro-batch, so a replayed batch
-  rewrites nothing and readers take the newest complete version);
+* the changed history rows are appended to ``<out>/history``, one partition ``v`` per
+  micro-batch.  The newest row of an epoch holds all that is known of it, so nothing
+  is rewritten.  A row counts only once the batch has left its mark in ``<out>/batches``,
+  the last thing that it writes.  A job that stops earlier repeats the batch after its
+  restart: the same rows are then written again, and copies of them change nothing;
 * events (spikes, plateaus, divergence) are appended to ``<out>/events`` for
   epochs that can no longer change: their last row is older than the newest
   row seen minus the allowed lateness.  An anti-join on (run, epoch, event)
@@ -31,8 +33,9 @@ from glasswing.operators.history import HISTORY_COLUMNS, epoch_aggregates, train
 
 KEYS = ["run_id", "epoch"]
 EVENT_KEYS = ["run_id", "epoch", "event"]
-LATENESS = "6 hours"
 LATENESS_SECONDS = 6 * 3600
+# A row exactly at the watermark would already count as too late.
+WATERMARK = f"{LATENESS_SECONDS + 1} seconds"
 
 
 def step_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -46,7 +49,7 @@ def step_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
     return (
         reader.parquet(path)
         .withColumn("logged_at", F.col("logged_at").cast("timestamp"))
-        .withWatermark("logged_at", LATENESS)
+        .withWatermark("logged_at", WATERMARK)
         .dropDuplicates(["run_id", "rank", "step", "logged_at"])
     )
 
@@ -61,13 +64,17 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """Newest version of a versioned table, or None before the first write."""
-    df = _read(spark, path)
-    if df is None:
+def history_until(spark: SparkSession, out: str, batch_id: int | None = None) -> DataFrame | None:
+    """The newest row of every run and epoch, as of one batch or of the last finished one."""
+    if batch_id is None:
+        marks = _read(spark, os.path.join(out, "batches"))
+        batch_id = None if marks is None else marks.agg(F.max("batch")).first()[0]
+    rows = None if batch_id is None else _read(spark, os.path.join(out, "history"))
+    if rows is None:
         return None
-    top = df.agg(F.max("v")).first()[0]
-    return df.where(F.col("v") == top).drop("v").dropDuplicates(keys)
+    values = [c for c in rows.columns if c not in (*KEYS, "v")]
+    newest = rows.where(F.col("v") <= batch_id).groupBy(*KEYS).agg(F.max_by(F.struct(*values), "v").alias("row"))
+    return newest.select(*KEYS, "row.*")
 
 
 def _all_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
@@ -75,15 +82,6 @@ def _all_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | No
     return None if df is None else df.drop("v").dropDuplicates(keys)
 
 
-def _upsert(spark: SparkSession, updates: DataFrame, out: str, batch_id: int) -> DataFrame:
-    current = latest(spark, os.path.join(out, "history"), KEYS)
-    merged = updates if current is None else current.join(
-        updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
-    merged = merged.withColumn("v", F.lit(batch_id).cast("long"))
-    merged.write.mode("append").partitionBy("v").parquet(os.path.join(out, "history"))
-    return merged.drop("v")
-
-
 def _append_events(spark: SparkSession, history: DataFrame, out: str, batch_id: int, final_only: bool) -> None:
     events = training_events(history.select(*HISTORY_COLUMNS))
     if final_only:
@@ -111,9 +109,12 @@ def run_history_stream(spark: SparkSession, steps_path: str, out: str, checkpoin
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        history = _upsert(spark, batch, out, batch_id)
-        if with_events:
+        version = F.lit(batch_id).cast("long")
+        batch.withColumn("v", version).write.mode("append").partitionBy("v").parquet(os.path.join(out, "history"))
+        history = history_until(spark, out, batch_id) if with_events else None
+        if history is not None:
             _append_events(spark, history, out, batch_id, final_only=True)
+        spark.range(1).select(version.alias("batch")).coalesce(1).write.mode("append").parquet(os.path.join(out, "batches"))
 
     q = (agg.writeStream.outputMode("update").foreachBatch(each_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -122,13 +123,13 @@ def run_history_stream(spark: SparkSession, steps_path: str, out: str, checkpoin
 
 def flush_events(spark: SparkSession, out: str) -> None:
     """At the end of the input every epoch is final: append the remaining events."""
-    history = latest(spark, os.path.join(out, "history"), KEYS)
+    history = history_until(spark, out)
     if history is not None:
         _append_events(spark, history, out, 1 << 40, final_only=False)
 
 
 def read_history(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, os.path.join(out, "history"), KEYS).select(*HISTORY_COLUMNS)
+    return history_until(spark, out).select(*HISTORY_COLUMNS)
 
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from glasswing.plans import streams, training
 from glasswing.streaming import history as S
 from tests.compare import assert_same
@@ -62,6 +65,37 @@ def test_many_micro_batches_with_late_and_repeated_rows(spark, sf, tmp_path):
     assert spark.read.parquet(os.path.join(out, "history")).select("v").distinct().count() >= 10
 
 
+def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, sf, tmp_path, monkeypatch):
+    """The job is killed after part of a batch was written, then started anew; and so for every batch."""
+    steps = spark.read.parquet(os.path.join(sf, "train_steps.parquet"))
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    seconds = "cast(cast(logged_at as timestamp) as long)"
+    cuts = steps.selectExpr(f"percentile_approx({seconds}, array(0.3, 0.6))").first()[0]
+    parts = [f"{seconds} <= {cuts[0]}", f"{seconds} > {cuts[0]} and {seconds} <= {cuts[1]}", f"{seconds} > {cuts[1]}"]
+    run = lambda: S.run_history_stream(spark, log, out, os.path.join(out, "_ck"), with_events=True)
+    write_events = S._append_events
+
+    def killed(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    for part in parts:
+        before = S.history_until(spark, out)
+        seen = None if before is None else before.toPandas()
+        steps.where(part).coalesce(1).write.mode("append").parquet(log)
+        monkeypatch.setattr(S, "_append_events", killed)
+        with pytest.raises(StreamingQueryException):
+            run()
+        # The batch's rows are there, but do not count yet.
+        after = S.history_until(spark, out)
+        assert (after is None) if seen is None else assert_same(after.toPandas(), seen) is None
+        monkeypatch.setattr(S, "_append_events", write_events)
+        run()
+    S.flush_events(spark, out)
+    assert_same(S.read_history(spark, out).toPandas(), training.epoch_rollup(spark, sf).toPandas())
+    events = spark.read.parquet(os.path.join(out, "events")).select("run_id", "epoch", "event", "value").toPandas()
+    assert_same(events, training.training_events(spark, sf).toPandas())
+
+
 def test_a_log_that_grows_between_runs_keeps_no_early_events(spark, sf, tmp_path):
     """The first run sees half of the log, cut in the middle of epochs."""
     steps = spark.read.parquet(os.path.join(sf, "train_steps.parquet"))
