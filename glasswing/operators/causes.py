@@ -1,82 +1,84 @@
-"""Likely causes of over- and underfitting, as rules over measured regimes,
-row counts and facts a caller supplies about each model.
+"""Likely causes of a model's fit, argued from quantities that can be measured.
 
-``facts`` has one row per model with any of: ``family`` (forest, tree,
-boosting, linear, svm, knn, image, text), ``n_trees``, ``depth`` (mean tree
-depth), ``rate``, ``c``, ``k``, ``penalty``, ``n_features``, ``n_leaves``,
-``dropout``, ``batch_norm``, ``first_kernel`` and ``recurrent_layers``.
-Missing facts simply let their rules stay silent.  Every rule is a column
-expression, and all rules of a model are exploded from one array, so the job
-is a join and a projection.
+Each cause compares a quantity of the model with what chance, or the amount of data, allows:
+
+* is the gap between the scores larger than their sampling error?
+* how many training rows stand behind each free parameter?
+* how far can boosting move in all its rounds together (rounds times rate)?
+* does the training score leave anything unexplained?
+
+Callers may describe their models in a table of settings, one row per ``model_id`` with any of
+``parameters`` (free numbers: weights, or leaves of all trees), ``depth``, ``n_trees``, ``rate``,
+``dropout`` and ``penalty``.  A cause stays silent where a setting that it needs is unknown.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FACT_COLUMNS = {
-    "family": "string", "n_trees": "double", "depth": "double", "rate": "double", "c": "double",
-    "k": "double", "penalty": "string", "n_features": "double", "n_leaves": "double",
-    "dropout": "boolean", "batch_norm": "boolean", "first_kernel": "double", "recurrent_layers": "double",
-}
+SETTINGS = ("parameters", "depth", "n_trees", "rate", "dropout", "penalty")
+# Standard errors that a gap must exceed to mean anything.
+ERRORS = 2.0
+# Rows that a parameter needs to be told from noise.
+ROWS_PER_PARAMETER = 5.0
+# The residual left after boosting shrinks like exp(-rounds * rate): at 1 over a third remains, at 6 a four-hundredth.
+SHORT_WAY, LONG_WAY = 1.0, 6.0
+
 
-# (family or None for any, cause, advice, fires also when suspicious, condition builder)
-RULES = [
-    ("forest", "deep_trees", "limit max depth or raise min samples per leaf", False, lambda f: f("depth") > 15),
-    ("forest", "many_trees", "more than 500 trees adds cost without reducing variance", False, lambda f: f("n_trees") > 500),
-    ("tree", "deep_tree", "prune the tree or cap its depth", False, lambda f: f("depth") > 5),
-    ("tree", "many_leaves", "leaves exceed a third of the training rows", True,
-     lambda f: f("n_leaves") > F.floor(F.col("train_rows") / 3)),
-    ("boosting", "many_rounds", "use early stopping on a validation slice", False, lambda f: f("n_trees") > 200),
-    ("boosting", "high_rate", "lower the learning rate and add rounds", False, lambda f: f("rate") > 0.2),
-    ("boosting", "deep_trees", "use shallower trees (depth 3 to 4)", True, lambda f: f("depth") > 4),
-    ("svm", "large_c", "lower C to widen the margin", False, lambda f: f("c") > 10),
-    ("knn", "k_is_one", "raise k; one neighbour memorises the data", False, lambda f: f("k") == 1),
-    ("knn", "small_k", "raise k to smooth predictions", True, lambda f: f("k") < 3),
-    ("linear", "no_penalty", "add an L2 or L1 penalty", False, lambda f: f("penalty") == "none"),
-    ("image", "few_rows", "collect more images or augment", False, lambda f: F.col("train_rows") < 1000),
-    ("image", "no_dropout", "add dropout before the classifier", False, lambda f: ~f("dropout")),
-    ("image", "no_batch_norm", "add batch normalisation", False, lambda f: ~f("batch_norm")),
-    ("image", "large_first_kernel", "use smaller first-layer kernels", False, lambda f: f("first_kernel") > 7),
-    ("text", "no_dropout", "add dropout to embeddings and recurrent layers", False, lambda f: ~f("dropout")),
-    ("text", "few_rows", "collect more text or use a pretrained encoder", False, lambda f: F.col("train_rows") < 5000),
-    ("text", "deep_recurrent", "use at most two recurrent layers", False, lambda f: f("recurrent_layers") > 2),
-    (None, "few_rows_per_feature", "fewer than 10 training rows per feature", False,
-     lambda f: F.col("train_rows") / f("n_features") < 10),
-    (None, "small_test_set", "fewer than 20 test rows make the score unreliable", True, lambda f: F.col("test_rows") < 20),
-]
+def sampling_error(score: Column, rows: Column) -> Column:
+    """Standard error of an accuracy or of an R^2 measured on so many rows."""
+    accuracy = F.sqrt(score * (1 - score) / rows)
+    fit = 2 * F.sqrt(F.greatest(score, F.lit(0.0))) * (1 - score) / F.sqrt(rows)
+    return F.when(F.col("metric") == "accuracy", accuracy).otherwise(fit)
 
 
-def fit_causes(regimes: DataFrame, counts: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    """model_id, regime, gap, cause, advice: one row per rule that fires."""
-    spark = regimes.sparkSession
-    if facts is None:
-        facts = spark.createDataFrame([], "model_id string")
-    for c, t in FACT_COLUMNS.items():
-        if c not in facts.columns:
-            facts = facts.withColumn(c, F.lit(None).cast(t))
-    df = regimes.join(counts, "model_id", "left").join(facts, "model_id", "left")
-    over = F.col("regime").isin("overfit", "mild")
-    susp = F.col("regime") == "suspicious"
+def causes() -> dict[str, list[tuple[str, Column, Column, str]]]:
+    """Per kind of fit: cause, evidence, when it counts, and advice."""
+    s = {name: F.col(name) for name in SETTINGS}
+    noise = F.abs(F.col("gap")) / F.sqrt(sampling_error(F.col("train"), F.col("train_rows")) ** 2 + sampling_error(F.col("test"), F.col("test_rows")) ** 2)
+    support, way = F.col("train_rows") / s["parameters"], s["n_trees"] * s["rate"]
+    chance = ("chance", noise, noise < ERRORS, "the gap lies within the scores' sampling error: test on more rows before changing the model")
+    return {
+        "over": [
+            chance,
+            ("capacity", support, support < ROWS_PER_PARAMETER, "too few training rows stand behind each parameter: use a smaller model or more rows"),
+            ("memorised", 1 - F.col("train"), F.col("train") > 0.999, "the training rows are reproduced almost exactly: stop training earlier or constrain the model"),
+            ("long_boosting", way, way > LONG_WAY, "later rounds fit what is left of the noise: stop at the best validation round"),
+            ("unconstrained", F.least(s["dropout"], s["penalty"]), F.greatest(s["dropout"], s["penalty"]) == 0, "nothing holds the weights back: add a penalty or dropout"),
+        ],
+        "under": [
+            ("short_boosting", way, way < SHORT_WAY, "the rounds end before the target is reached: add rounds or raise the rate"),
+            ("shallow", s["depth"], s["depth"] < 2, "single splits cannot combine features: allow deeper trees"),
+            ("constrained", s["dropout"], s["dropout"] > 0.5, "most of the signal is dropped in training: lower the dropout"),
+        ],
+        "suspicious": [chance],
+    }
+
+
+# What is left to suspect where no measured cause applies.
+OTHERWISE = {
+    "over": ("sample", "the gap shrinks with the root of the rows: four times as many would about halve it"),
+    "under": ("features", "neither settings nor rows explain the low scores: look for features that tell more about the target"),
+    "suspicious": ("split", "test rows are easier than training rows: check how they were split, and for rows in both"),
+}
+KINDS = {"over": ("overfit", "mild"), "under": ("underfit",), "suspicious": ("suspicious",)}
+
 
-    def f(name):
-        return F.col(name)
+def fit_causes(regimes: DataFrame, counts: DataFrame, settings: DataFrame | None = None) -> DataFrame:
+    """``model_id, regime, gap, cause, evidence, advice``: every cause that the measurements support.
 
-    entries = []
-    for family, cause, advice, also_susp, cond in RULES:
-        applies = F.lit(True) if family is None else (F.col("family") == family)
-        when = over | susp if also_susp else over
-        fire = F.coalesce(applies & when & cond(f), F.lit(False))
-        entries.append(F.when(fire, F.struct(F.lit(cause).alias("cause"), F.lit(advice).alias("advice"))))
-    entries.append(
-        F.when(
-            F.col("regime") == "underfit",
-            F.struct(F.lit("underfit").alias("cause"),
-                     F.lit("use a more flexible model, add features or train longer").alias("advice")),
-        )
-    )
-    fired = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return df.select("model_id", "regime", "gap", F.explode(fired).alias("r")).select(
-        "model_id", "regime", "gap", "r.cause", "r.advice"
-    )
+    ``regimes`` has ``metric, train, test, gap`` and ``regime`` per model, ``counts`` its ``train_rows`` and ``test_rows``.
+    A model that doesn't fit well has at least one row, a healthy one has none.
+    """
+    if settings is None:
+        settings = regimes.sparkSession.createDataFrame([], "model_id string")
+    known = [F.col(c).cast("double").alias(c) if c in settings.columns else F.lit(None).cast("double").alias(c) for c in SETTINGS]
+    df = regimes.join(counts, "model_id", "left").join(settings.select("model_id", *known), "model_id", "left")
+    found = F.array().cast("array<struct<cause:string,evidence:double,advice:string>>")
+    entry = lambda cause, evidence, advice: F.struct(F.lit(cause).alias("cause"), evidence.cast("double").alias("evidence"), F.lit(advice).alias("advice"))
+    for kind, rules in causes().items():
+        supported = F.filter(F.array(*[F.when(counts_, entry(cause, evidence, advice)) for cause, evidence, counts_, advice in rules]), lambda e: e.isNotNull())
+        fallback = F.array(entry(OTHERWISE[kind][0], F.col("gap"), OTHERWISE[kind][1]))
+        found = F.when(F.col("regime").isin(*KINDS[kind]), F.when(F.size(supported) > 0, supported).otherwise(fallback)).otherwise(found)
+    return df.select("model_id", "regime", "gap", F.inline(found))

@@ -96,13 +96,12 @@ def scored_table_build(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(out)
 
 
-def fit_causes(spark: SparkSession, root: str, facts: DataFrame | None = None) -> DataFrame:
-    """Likely causes of each model's regime from its scores, row counts and the
-    settings of its exported trees (model family, trees, depth, rate).
+def fit_causes(spark: SparkSession, root: str, settings: DataFrame | None = None) -> DataFrame:
+    """Likely causes of each model's regime from its scores, row counts and settings.
 
-    ``facts`` holds settings that the caller knows, one row per ``model_id``; they
-    take the place of what the exported trees say about those models."""
-    from glasswing.operators.causes import fit_causes as rules
+    Settings of exported trees are read from their nodes.  ``settings`` holds what the
+    caller knows, one row per ``model_id``, and takes their place for those models."""
+    from glasswing.operators.causes import fit_causes as explained
     from glasswing.plans import trees
 
     df = load(spark, root)
@@ -111,10 +110,10 @@ def fit_causes(spark: SparkSession, root: str, facts: DataFrame | None = None) -
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
     )
-    known = trees.model_facts(spark, root)
-    if facts is not None:
-        known = known.join(facts, "model_id", "left_anti").unionByName(facts, allowMissingColumns=True)
-    return rules(regimes, counts, known)
+    known = trees.model_settings(spark, root)
+    if settings is not None:
+        known = known.join(settings, "model_id", "left_anti").unionByName(settings, allowMissingColumns=True)
+    return explained(regimes, counts, known)
 
 
 # Reference SQL (DuckDB, tables as views under their names).
