@@ -98,6 +98,36 @@ def contributions(df: DataFrame, models: dict[str, LinearModel], key: str) -> Da
     return base.selectExpr(quote(key), f"inline(array({', '.join(entries)}))")
 
 
+def standardized_contributions(df: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+    """As :func:`contributions`, for models whose weights apply to ``(value - mean) / sd``.
+
+    ``weights`` has ``mean`` and ``sd`` beside each weight; an sd of 0 counts as 1.  A contribution is null where any
+    number behind it is missing, and so are then the sums that need it.
+    """
+    known = lambda v: None if v is None or math.isnan(v) else float(v)
+    models: dict[str, dict[int, dict[str, tuple]]] = {}
+    for r in weights.dropDuplicates(["model_id", "class_index", "feature"]).collect():
+        models.setdefault(r["model_id"], {}).setdefault(int(r["class_index"]), {})[r["feature"]] = tuple(known(r[c]) for c in ("weight", "mean", "sd"))
+
+    def part(feature: str, weight: float | None, mean: float | None, sd: float | None) -> str:
+        if None in (weight, mean, sd):
+            return "CAST(NULL AS DOUBLE)"
+        return f"({weight!r}D * ({clean_sql(feature)} - {mean!r}D) / {sd or 1.0!r}D)"
+
+    raws, probs, entries = [], [], []
+    for i, (name, classes) in enumerate(sorted(models.items())):
+        for c, own in classes.items():
+            start = own.get(INTERCEPT, (None,))[0]
+            terms = ["CAST(NULL AS DOUBLE)" if start is None else f"{start!r}D", *(part(f, *own[f]) for f in sorted(own) if f != INTERCEPT)]
+            raws.append(f"{' + '.join(terms)} AS _r{i}_{c}")
+            entries += [f"named_struct('model_id', '{name}', 'class_index', {c}L, 'feature', '{f}', 'contribution', {part(f, *own[f])}, 'raw', _r{i}_{c}, 'prob', _p{i}_{c})" for f in sorted(own) if f != INTERCEPT]
+        columns = {c: f"_r{i}_{c}" for c in classes}
+        missing = " OR ".join(f"{r} IS NULL" for r in columns.values())
+        model = LinearModel(name, {c: {} for c in classes})
+        probs += [f"CASE WHEN NOT ({missing}) THEN {p} END AS _p{i}_{c}" for c, p in _prob_sql(model, columns).items()]
+    return df.selectExpr("*", *raws).selectExpr("*", *probs).selectExpr(quote(key), f"inline(array({', '.join(entries)}))")
+
+
 def impact(df: DataFrame, weights: DataFrame) -> DataFrame:
     """abs(weight) * population sd of the feature, with shares, signs and tiny weights."""
     w = weights.dropDuplicates(["model_id", "class_index", "feature"]).where(F.col("feature") != INTERCEPT)

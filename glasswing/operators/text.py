@@ -4,17 +4,21 @@ length id sequences, decoding, and corpus statistics.
 Tokenisation is lower-casing followed by taking the runs of ``[a-z0-9]``
 (everything else separates words), done with ``regexp_extract_all`` on the
 JVM.  The vocabulary has a fixed maximum size, so after it is built it is
-read back on the driver and applied as a map literal: encoding and decoding
-are projections with no join and no shuffle.  Corpus statistics first reduce
+read back on the driver and shipped to the tasks: encoding and decoding
+need no join and no shuffle.  Corpus statistics first reduce
 to a table keyed by id or by length, whose size does not grow with the corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 SPECIALS = [("[PAD]", 0), ("[UNK]", 1), ("[CLS]", 2), ("[SEP]", 3)]
 PAD, UNK, CLS, SEP = 0, 1, 2, 3
 TOKEN_PATTERN = "[a-z0-9]+"
@@ -71,31 +75,41 @@ def vocab_dict(vocab: DataFrame) -> dict[str, int]:
     return {r["token"]: int(r["id"]) for r in vocab.select("token", "id").collect()}
 
 
-def _map_literal(keys: list, values: list) -> "F.Column":
-    # Both arrays are literals, so the optimizer folds this into one map constant.
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(v) for v in values]))
-
-
 def encode(texts: DataFrame, vocab: dict[str, int], keep: list[str], max_len: int = 128,
            special: bool = False) -> DataFrame:
-    """keep..., ids: token ids cut to ``max_len`` and right-padded with 0."""
+    """keep..., ids: token ids cut to ``max_len`` and right-padded with 0.
+
+    Tasks look up all tokens of a batch in a hash table, so the size of the
+    vocabulary doesn't matter.
+    """
     words = {t: i for t, i in vocab.items() if i >= len(SPECIALS)}
-    lookup = _map_literal(list(words), list(words.values()))
-    ids = F.transform(tokens(F.col("text")), lambda t: F.coalesce(F.element_at(lookup, t), F.lit(UNK)))
-    if special:
-        ids = F.concat(F.array(F.lit(CLS)), F.slice(ids, 1, max_len - 2), F.array(F.lit(SEP)))
-    else:
-        ids = F.slice(ids, 1, max_len)
-    ids = ids.cast("array<int>")
-    padded = F.concat(ids, F.array_repeat(F.lit(PAD), F.lit(max_len) - F.size(ids)).cast("array<int>"))
-    return texts.select(*keep, padded.alias("ids"))
+    known, ids = pa.array(list(words), pa.string()), np.array([*words.values(), UNK], np.int32)
+    room = max_len - 2 if special else max_len
+    cut = texts.select(*keep, F.slice(tokens(F.col("text")), 1, room).alias("ids"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("ids")
+            # Unknown tokens have no position, and take the last id, which stands for them.
+            at = pc.fill_null(pc.index_in(found.flatten(), value_set=known), len(known)).to_numpy()
+            sizes = np.diff(found.offsets.to_numpy())
+            out = np.full((len(found), max_len), PAD, np.int32)
+            out[:, int(special) : room + int(special)][np.arange(room) < sizes[:, None]] = ids[at]
+            if special:
+                out[:, 0], out[np.arange(len(out)), sizes + 1] = CLS, SEP
+            ends = pa.array(np.arange(len(out) + 1, dtype=np.int32) * max_len)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(out.ravel()))], names=batch.schema.names)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema.fields[:-1])
+    return cut.mapInArrow(run, f"{schema}, ids array<int>")
 
 
 def decode(seqs: DataFrame, vocab: dict[str, int], keep: list[str]) -> DataFrame:
+    """keep..., text: the tokens of each sequence, read from an array by their ids."""
     inv = {i: t for t, i in vocab.items()}
     inv[UNK] = "[UNK]"
-    lookup = _map_literal(list(inv), list(inv.values()))
-    words = F.transform(F.filter("ids", lambda i: i != PAD), lambda i: F.element_at(lookup, i))
+    lookup = F.array(*[F.lit(inv.get(i)) for i in range(max(inv) + 1)])
+    words = F.transform(F.filter("ids", lambda i: i != PAD), lambda i: F.get(lookup, i))
     return seqs.select(*keep, F.array_join(words, " ").alias("text"))
 
 

@@ -397,6 +397,9 @@ SELECT tract_id, {", ".join(f"{_num(c)} AS {c}" for c in NUMERIC)} FROM h
 # The white space that the prepared table trims, as DuckDB (RE2) spells it.
 _SPACE = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
+# Each tract's category as the table ``c``, for statements that have the distinct tracts as ``h``.
+CATEGORIES = f"c AS (SELECT tract_id, upper(regexp_replace(ocean_proximity, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS category FROM h)"
+
 HOUSING_PREPARE_SQL = f"""
 WITH {_DISTINCT},
 med AS (SELECT {", ".join(f"median({_num(c)}) AS m_{c}" for c in NUMERIC)} FROM h),

@@ -20,6 +20,11 @@ def linear_contributions(spark: SparkSession, root: str) -> DataFrame:
     return L.contributions(H.load(spark, root), models(spark, root), H.KEY)
 
 
+def linear_contributions_standardized(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature adds to the output of models that were trained on standardised features."""
+    return L.standardized_contributions(H.load(spark, root), read_table(spark, root, "scaled_weights"), H.KEY)
+
+
 def linear_impact(spark: SparkSession, root: str) -> DataFrame:
     return L.impact(H.load(spark, root), read_table(spark, root, "model_weights"))
 
@@ -44,6 +49,25 @@ w AS (SELECT DISTINCT ON (model_id, class_index, feature) * FROM model_weights),
 h AS (SELECT DISTINCT ON (tract_id) * FROM housing)
 """
 
+LINEAR_CONTRIBUTIONS_STANDARDIZED_SQL = f"""
+WITH h AS (SELECT DISTINCT ON (tract_id) * FROM housing),
+w AS (SELECT DISTINCT ON (model_id, class_index, feature) * FROM scaled_weights),
+l AS (SELECT h.tract_id, w.model_id, w.class_index, w.feature,
+        {_num("w.weight")} * (CASE w.feature {" ".join(f"WHEN '{f}' THEN {_num('h.' + f)}" for f in H.FEATURES)} END - {_num("w.mean")})
+        / CASE WHEN w.sd = 0 THEN 1 ELSE {_num("w.sd")} END AS contribution
+      FROM h, w WHERE w.feature <> '(intercept)'),
+r AS (SELECT l.*, CASE WHEN count(contribution) OVER m = count(*) OVER m THEN sum(contribution) OVER m END + b.weight AS raw
+      FROM l LEFT JOIN w b ON b.feature = '(intercept)' AND b.model_id = l.model_id AND b.class_index = l.class_index
+      WINDOW m AS (PARTITION BY l.tract_id, l.model_id, l.class_index)),
+c AS (SELECT tract_id, model_id, class_index, any_value(raw) AS raw FROM r GROUP BY ALL),
+t AS (SELECT tract_id, model_id, CASE WHEN count(raw) = count(*) THEN max(raw) END AS top FROM c GROUP BY ALL),
+d AS (SELECT c.tract_id, c.model_id, any_value(top) AS top, sum(exp(raw - top)) AS total
+      FROM c JOIN t ON c.tract_id = t.tract_id AND c.model_id = t.model_id GROUP BY ALL)
+SELECT r.tract_id, r.model_id, r.class_index, r.feature, r.contribution, r.raw,
+  CASE r.model_id WHEN 'tab-logit-s' THEN 1 / (1 + exp(-r.raw)) WHEN 'tab-softmax-s' THEN exp(r.raw - d.top) / d.total END AS prob
+FROM r JOIN d ON d.tract_id = r.tract_id AND d.model_id = r.model_id
+"""
+
 SVM_MARGINS_SQL = f"""
 WITH {_W},
 sv AS (SELECT * FROM w WHERE model_id = '{SVM}'),

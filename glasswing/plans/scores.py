@@ -6,10 +6,11 @@ A re-sent output repeats its ``score_id``; every job reads one row per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glasswing.operators import evaluate as E
+from glasswing.plans import housing
 from glasswing.session import scratch_path
 from glasswing.sources.tables import read_unique
 
@@ -96,6 +97,20 @@ def scored_table_build(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(out)
 
 
+def error_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Where regression models fail: their error on each coast category against their overall error."""
+    number = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    rows = load(spark, root, (F.col("task") == "regression") & number("label") & number("prediction"))
+    slices = housing.load(spark, root).select(F.col(housing.KEY).alias("sample_id"), housing.category().alias("slice"))
+    off = F.col("label") - F.col("prediction")
+    found = rows.join(slices, "sample_id", "left").groupBy("model_id", "split", F.coalesce("slice", F.lit("unknown")).alias("slice")).agg(
+        F.count("*").alias("n"), F.sum(F.abs(off)).alias("total"), F.avg(off).alias("mean_residual"))
+    # At most one row per model, split and category from here on.
+    w = Window.partitionBy("model_id", "split")
+    mae, overall = F.col("total") / F.col("n"), F.sum("total").over(w) / F.sum("n").over(w)
+    return found.select("model_id", "split", "slice", "n", mae.alias("mae"), "mean_residual", F.when(overall != 0, mae / overall).alias("relative"))
+
+
 def fit_causes(spark: SparkSession, root: str, settings: DataFrame | None = None) -> DataFrame:
     """Likely causes of each model's regime from its scores, row counts and settings.
 
@@ -118,6 +133,18 @@ def fit_causes(spark: SparkSession, root: str, settings: DataFrame | None = None
 
 # Reference SQL (DuckDB, tables as views under their names).
 
+ERROR_SLICES_SQL = f"""
+WITH h AS (SELECT DISTINCT ON (tract_id) * FROM housing), {housing.CATEGORIES},
+s AS (SELECT DISTINCT ON (score_id) * FROM scores),
+r AS (SELECT s.model_id, s.split, coalesce(c.category, 'unknown') AS slice, label - prediction AS gap
+      FROM s LEFT JOIN c ON c.tract_id = s.sample_id
+      WHERE task = 'regression' AND CAST(label AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(prediction AS VARCHAR) NOT IN ('nan', '-nan')),
+a AS (SELECT model_id, split, avg(abs(gap)) AS overall FROM r GROUP BY ALL)
+SELECT r.model_id, r.split, slice, count(*) AS n, avg(abs(gap)) AS mae, avg(gap) AS mean_residual,
+       CASE WHEN any_value(overall) <> 0 THEN avg(abs(gap)) / any_value(overall) END AS relative
+FROM r JOIN a ON a.model_id = r.model_id AND a.split = r.split GROUP BY r.model_id, r.split, slice
+"""
+
 REGRESSION_METRICS_SQL = """
 WITH s AS (SELECT DISTINCT ON (score_id) * FROM scores),
 r AS (SELECT model_id, split, count(*) AS n, avg(power(label - prediction, 2)) AS mse,

@@ -12,22 +12,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns that identify a row of each input table; rows equal in them are copies.
+# Columns that identify a row of each input table that may hold a row twice.
 ROW_KEYS = {
     "housing": ["tract_id"],
     "scores": ["score_id"],
     "train_steps": ["run_id", "rank", "step"],
-    "trials": ["study_id", "trial"],
-    "param_snaps": ["run_id", "step", "name", "unit"],
-    "input_grads": ["run_id", "sample_id"],
     "model_nodes": ["model_id", "tree", "node"],
     "model_weights": ["model_id", "class_index", "feature"],
-    "review_lines": ["path", "line_no"],
-    "images": ["image_id"],
-    "embeddings": ["vec_id"],
 }
 
 
+# Tables that log each row once: they are read as they are, without a shuffle.
+ONCE = {"trials", "param_snaps", "input_grads", "review_lines", "images", "embeddings"}
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -41,12 +39,15 @@ def read_unique(spark: SparkSession, root: str, name: str, where=None) -> DataFr
     """One row per identity key of the table (identical re-sent copies counted once).
 
     ``where`` filters before the de-duplication: copies are identical, so the
-    result is the same, and the predicate reaches the Parquet scan.  Tables
-    without a key (logged activations) fall back to whole-row ``distinct``.
+    result is the same, and the predicate reaches the Parquet scan.  Tables that log each
+    row once need no such step.  Others without a key (logged activations) fall back to
+    whole-row ``distinct``.
     """
     df = read_table(spark, root, name)
     if where is not None:
         df = df.where(where)
+    if name in ONCE:
+        return df
     keys = ROW_KEYS.get(name)
     if keys is None:
         return df.distinct()
