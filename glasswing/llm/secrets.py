@@ -168,7 +168,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a mark; all columns and rows stay."""
-    found = candidates(docs)
+    # The row stands aside as one value, so its columns may have any names.
+    found = candidates(docs.select(F.struct("*").alias("row"), "text"))
     thresholds = limits(found)
 
     def step(state: Column, span: Column) -> Column:
@@ -180,4 +181,5 @@ def redact(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.char_length("text")))
     spans = secrets(thresholds)
-    return found.withColumn("_spans", spans).withColumn("text", F.when(F.size("_spans") > 0, F.aggregate("_spans", start, step, rest)).otherwise(F.col("text"))).select(*docs.columns)
+    clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, step, rest)).otherwise(F.col("text"))
+    return found.withColumn("_spans", spans).select(F.col("row").withField("text", clean).alias("row")).select("row.*")

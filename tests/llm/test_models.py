@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from glasswing.llm import jobs, languages, toxicity
 from tests.llm.tables import documents, odd_texts, prose
@@ -58,3 +60,15 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(5, one), (5, one), (None, two), (None, two), (9, three), (3, three), (9, other), (None, one)]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(5, one), (0, two), (3, three), (9, other)])
+
+
+def test_every_stage_keeps_columns_of_any_name(spark):
+    """Columns that bear the names of working columns stay as they are."""
+    names = ["_known", "_others", "_spans", "_row", "row", "id", "key", "n", "unit", "component_id"]
+    docs = documents(spark, [" ".join(prose(i, 40)).capitalize() + "." for i in range(6)] * 2)
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        rows = docs.collect()
+        assert docs.columns[-len(names) :] == names and rows
+        assert all(r[name] == f"own {name}" for r in rows for name in names)
