@@ -26,14 +26,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may repeat or be missing, so rows are told apart by a key of their own, which is
     written with them, as it could change if it were computed again.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = written(jaccard.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")), "groups")
-    linked = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"), "component_id")
-    members = linked.unionByName(linked.select(F.col("component_id").alias("_row"), "component_id").distinct())
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    firsts = members.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    copies = members.select("_row").join(firsts.select("_row"), "_row", "left_anti")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    # The row stands aside as one value, so its columns may have any names.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")), "rows")
+    groups = written(jaccard.near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text")), "groups")
+    linked = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id"), "component_id")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("id"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
+    firsts = members.join(rows.select("id", "row.doc_id"), "id").groupBy("component_id").agg(F.min_by("id", order).alias("id"))
+    copies = members.select("id").join(firsts.select("id"), "id", "left_anti")
+    return rows.join(copies, "id", "left_anti").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
