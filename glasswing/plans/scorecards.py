@@ -56,8 +56,9 @@ def image_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
                c("max"), 1.01, "scale pixels to [0, 1] and normalise"),
         issues(IM.channel_stats(chw), "saturation", c("channel"), F.when(c("warn"), "WARNING").otherwise("OK"),
                c("saturated_pct"), 20.0, "check exposure; many values sit at the extremes"),
-        issues(IM.intensity_histogram(chw).limit(1), "intensity", c("verdict"),
-               F.when(c("verdict") != "ok", "WARNING").otherwise("OK"), c("n"), None,
+        # The fullest bin stands for the histogram: its grey level is the value.
+        issues(IM.intensity_histogram(chw).orderBy(F.desc("n"), "bin").limit(1), "intensity", c("verdict"),
+               F.when(c("verdict") != "ok", "WARNING").otherwise("OK"), (c("lo") + c("hi")) / 2, None,
                "check lighting and contrast of the collection"),
         issues(IM.near_duplicates(chw).limit(1), "near_duplicates", F.lit("images"),
                F.when(c("duplicates") > 0, "WARNING").otherwise("OK"), c("duplicates"), 0.0,
