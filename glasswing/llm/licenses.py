@@ -38,7 +38,7 @@ bsl | BSL-1.0 | boost software license
 busl | BUSL-1.1 | business source license
 bzip2 | bzip2-1.0.6 | bzip2 license
 catosl | CATOSL-1.1 | computer associates trusted open source license
-cc-by | CC-BY-4.0 | (?:creative commons attribution|cc by)(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: license)?
+cc-by | CC-BY-4.0 | creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: license)?|cc by (?:[1-4] [05]|license)
 cc-by-nc | CC-BY-NC-4.0 | (?:creative commons attribution non ?commercial|cc by nc)(?: [1-4] [05])?(?: international| unported)?(?: license)?
 cc-by-nc-nd | CC-BY-NC-ND-4.0 | (?:creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)?|cc by nc nd)(?: [1-4] [05])?
 cc-by-nc-sa | CC-BY-NC-SA-4.0 | (?:creative commons attribution non ?commercial share ?alike|cc by nc sa)(?: [1-4] [05])?
@@ -169,6 +169,8 @@ json | the software shall be used for good not evil license
 """
 
 # How a licence is granted, in front of its title: such a detection is surest.
+# Names that ordinary sentences hold too; they count only where something is licensed under them.
+SHORT_NAMES = {"cc-by": "cc by"}
 GRANT = "(?:(?:dual )?licensed|released|distributed|available|published|provided|covered|governed)(?: \\w+)? (?:under|by)(?: the)?(?: terms of)?(?: the| an?)? "
 
 # Phrases that are always reported, whatever suppresses them: label | phrase.
@@ -214,6 +216,8 @@ def rules() -> tuple[Rule, ...]:
         add(label, "spdx license identifier " + " ".join(re.findall("[a-z0-9]+", spdx.lower())), 4, 1.0)
         add(label, title, 2, 0.95, GRANT)
         add(label, title, 1, 0.7)
+    for label, name in SHORT_NAMES.items():
+        add(label, name, 2, 0.95, GRANT)
     for line in SENTENCES.strip().splitlines():
         label, sentence = (x.strip() for x in line.split(" | "))
         add(label, sentence, 3, 0.9)
@@ -235,12 +239,14 @@ def detect(text: bytes) -> list[tuple[str, int, int, float]]:
     for rule in rules():
         if any(all(map(holds, side)) for side in rule.keywords):
             found += [(-rule.priority, m.start() - m.end(), m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
-    kept = []
-    # Surest and longest first; what lies inside a kept interval is suppressed.
-    for _, _, start, end, rule in sorted(found, key=lambda x: x[:4]):
-        if not any(a <= start and end <= b for _, a, b, _ in kept):
+    # What lies inside a detection that is as sure, or surer, is suppressed.  From left to right and longest
+    # first, that shows in how far the detections of each priority reach so far.
+    kept, reach = [], [0] * (1 + max(rule.priority for rule in rules()))
+    for priority, _, start, end, rule in sorted(found, key=lambda x: (x[2], -x[3], x[0])):
+        if max(reach[-priority:]) < end:
+            reach[-priority] = end
             kept.append((rule.label, start, end, rule.weight))
-    return sorted(kept, key=lambda x: x[1:3])
+    return kept
 
 
 def scan_text(text: bytes) -> tuple:

@@ -25,7 +25,7 @@ MAX_LOST = 0.5
 # Words over which the variety of a line is measured.
 STRETCH = 100
 
-# Phrases of site furniture; a line of text that holds one is no prose.
+# Phrases of site furniture.  A sentence may speak of them, so they must make up a good part of their line.
 BOILERPLATE = (
     b"all rights reserved", b"accept cookies", b"accept all cookies", b"uses cookies", b"use cookies", b"cookie policy",
     b"cookie settings", b"enable javascript", b"javascript is disabled", b"terms of use", b"terms of service",
@@ -33,12 +33,16 @@ BOILERPLATE = (
     b"share on twitter", b"share on linkedin", b"powered by wordpress", b"powered by drupal", b"page not found",
     b"access denied", b"add to cart", b"add to basket", b"skip to content", b"skip to main content", b"back to top",
 )
+BOILERPLATE_SHARE = 0.25
 MENU = frozenset(
     b"home about us contact login logout log sign in out up register search menu next previous prev sitemap faq help blog news shop cart".split()
 )
 # A line is searched for the phrases only if it has the second-last word of one.
 TRIGGERS = frozenset(phrase.split()[-2] for phrase in BOILERPLATE)
+# Marks between the entries of a navigation bar; all but the first also stand in names and quotations.
 DIVIDERS = tuple(c.encode() for c in "|»›•·")
+OPENING = {"»".encode(): "«".encode(), "›".encode(): "‹".encode()}
+SENTENCE_ENDS = tuple(c.encode() for c in ".!?。！？…")
 MARKS = b"#*$%&|<>{}[]=~^_\\@+"
 
 SCHEMA = (
@@ -64,6 +68,18 @@ def monotonous(words: list[bytes]) -> bool:
     return len(set(zip(*(words[k:] for k in range(5))))) < 0.2 * n
 
 
+def entries(line: bytes, words: list[bytes]) -> int:
+    """Entries of a line read as a navigation bar: 1 without dividers.
+
+    A divider other than ``|`` counts where it stands alone and closes no quotation.
+    """
+    found = line.count(DIVIDERS[0])
+    for mark in DIVIDERS[1:]:
+        if mark in line:
+            found += max(0, words.count(mark) - (line.count(OPENING[mark]) if mark in OPENING else 0))
+    return 1 + found
+
+
 def failed_rule(line: bytes) -> str | None:
     """The first rule that a line breaks, or None; blank lines break none."""
     words = line.split()
@@ -74,13 +90,15 @@ def failed_rule(line: bytes) -> str | None:
     low = line.lower()
     low_words = low.split()
     distinct = set(low_words)
-    items = 1 + sum(line.count(d) for d in DIVIDERS)
-    if items >= 4 and n <= 6 * items or MENU.issuperset(distinct):
+    items = entries(line, words)
+    if items >= 4 and n <= 6 * items and not words[-1].endswith(SENTENCE_ENDS) or MENU.issuperset(distinct):
         return "navigation"
-    if size - len(line.translate(None, MARKS + b" \t\r\v\f")) > 0.15 * size or doubled >= 3 and doubled > 0.3 * n:
+    marks = size - len(line.translate(None, MARKS + b" \t\r\v\f"))
+    if marks > 0.15 * size and marks > 0.5 * n or doubled >= 3 and doubled > 0.3 * n:
         return "punctuation"
-    if len(line) < 300 and not TRIGGERS.isdisjoint(distinct) and any(phrase in low for phrase in BOILERPLATE):
-        return "boilerplate"
+    if len(line) < 300 and not TRIGGERS.isdisjoint(distinct):
+        if sum(low.count(phrase) * (phrase.count(b" ") + 1) for phrase in BOILERPLATE) > BOILERPLATE_SHARE * n:
+            return "boilerplate"
     if n >= 8 and (len(distinct) < 0.2 * n and monotonous(low_words) or sum(map(eq, words, words[1:])) > 0.3 * n):
         return "repetition"
     return None

@@ -47,6 +47,22 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert [r.text for r in kept.orderBy("doc_id").collect()] == [prose_lines, prose_lines]
 
 
+@pytest.mark.parametrize("line,rule", [
+    ("Il a dit « oui » puis « non » et enfin « peut-être » à sa sœur", None),
+    ("Er sagte »ja«, dann »nein« und schließlich »vielleicht« zu ihr.", None),
+    ("约翰·史密斯、玛丽·琼斯和彼得·布朗昨天在北京见面", None),
+    ("The court held that the terms of service did not bind the minor", None),
+    ("So a + b = c and c + d = e hold for all of them", None),
+    ("Startseite » Produkte » Werkzeug » Hammer", "navigation"),
+    ("Home | About | News | Contact | Help", "navigation"),
+    ("Terms of Service and Privacy Policy", "boilerplate"),
+    ("This website uses cookies.", "boilerplate"),
+    ("#### $$$$ @@@@ <<<< a b", "punctuation"),
+])
+def test_lines_of_prose_stay_and_site_furniture_goes(line, rule):
+    assert quality.failed_rule(line.encode()) == rule
+
+
 @pytest.mark.parametrize("n", [100, 2_000, 50_000])
 def test_repetition_means_the_same_at_every_length(n):
     rng, words = random.Random(5), list(dict.fromkeys(prose(8, 6_000)))
@@ -67,12 +83,31 @@ def test_repetition_means_the_same_at_every_length(n):
     ("This file is placed in the public\ndomain", "public-domain"),
     ("Creative\nCommons Attribution", "cc-by"),
     ("NASA Open Source Agreement", "nasa"),
+    ("Please send it cc by Friday", ""),
+    ("Photos are licensed under CC BY", "cc-by"),
+    ("Photos are licensed under CC BY-NC", "cc-by-nc"),
+    ("CC-BY-4.0", "cc-by"),
     ("We permit mittens and a licence to knit", ""),
 ])
 def test_licence_labels(text, labels):
     assert licenses.scan_text(text.encode())[5] == labels
 
 
+def test_suppression_equals_a_plain_comparison():
+    """Of all matches, those stay that lie in no surer one, and in no longer or earlier one of the same priority."""
+    rng = random.Random(11)
+    signatures = [line.split(" | ") for line in (licenses.TITLES.strip() + "\n" + licenses.SENTENCES.strip()).splitlines()]
+    for _ in range(40):
+        parts = [rng.choice(["licensed under the ", "spdx license identifier ", "gnu ", ""]) + example(rng.choice(signatures)[-1], rng) for _ in range(12)]
+        text = f" {' '.join(' '.join(parts).split())} ".encode()
+        found = [(-rule.priority, m.start() - m.end(), m.start(), m.end(), rule) for rule in licenses.rules() for m in rule.pattern.finditer(text)]
+        kept = []
+        for _, _, start, end, rule in sorted(found, key=lambda x: x[:4]):
+            if not any(a <= start and end <= b for _, a, b, _ in kept):
+                kept.append((rule.label, start, end, rule.weight))
+        assert sorted(licenses.detect(text)) == sorted(kept)
+
+
 def test_licence_places_count_words(spark):
     rows = licenses.scan(documents(spark, [*odd_texts(), "An MIT-License, or: general\npublic LICENSE; mit license"])).collect()
     last = next(r for r in rows if r.n_base)
