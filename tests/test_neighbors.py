@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from glasswing.operators.regions import learn_cuts, place, region_knn
 from glasswing.plans import knn, vectors
 
 
@@ -24,6 +26,34 @@ def test_knn_join_equals_brute_force(spark, sf):
     assert np.allclose(m.distance, m.distance_e)
 
 
+def _scattered(spark, n=3000, dims=4):
+    """Made-up vectors: one in three is a copy of another, and some coordinates are equal in many."""
+    rng = np.random.default_rng(5)
+    v = rng.normal(size=(n, dims))
+    v[:, 0] = np.round(v[:, 0])
+    v[::3] = v[1::3][: len(v[::3])]
+    v[::50] = v[0]
+    return v, spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, v array<double>")
+
+
+@pytest.mark.parametrize("p", [1.0, 2.0, 3.0])
+def test_regions_give_the_exact_neighbours(spark, p):
+    v, df = _scattered(spark)
+    got = region_knn(df.where("id % 5 = 0"), df, "id", "id", "v", 5, p, exclude_self=True, region_rows=100).toPandas()
+    found = got.sort_values(["qid", "rank"]).groupby("qid").neighbor.apply(list)
+    assert len(found) == 600
+    for i, near in found.items():
+        d = (np.abs(v - v[i]) ** p).sum(axis=1).round(12)
+        d[i] = np.inf
+        assert near == np.lexsort((np.arange(len(v)), d))[:5].tolist()
+
+
+def test_regions_share_the_rows_evenly():
+    v = np.random.default_rng(3).normal(size=(20_000, 3))
+    sizes = np.bincount(place(learn_cuts(v[:4000], 64), v))
+    assert len(sizes) == 64 and sizes.max() < 2 * len(v) / 64
+
+
 def test_approximate_join_answers_every_query(spark, sf):
     approx = knn.knn_join_approx(spark, sf).toPandas()
     exact = knn.knn_join(spark, sf).toPandas()
