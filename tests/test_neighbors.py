@@ -54,6 +54,15 @@ def test_regions_share_the_rows_evenly():
     assert len(sizes) == 64 and sizes.max() < 2 * len(v) / 64
 
 
+def test_few_visits_keep_most_neighbours(spark):
+    _, df = _scattered(spark)
+    q = df.where("id % 5 = 0")
+    exact = region_knn(q, df, "id", "id", "v", 5, region_rows=100).toPandas()
+    few = region_knn(q, df, "id", "id", "v", 5, max_visits=4, region_rows=100).toPandas()
+    assert few.groupby("qid").size().eq(5).all()
+    assert len(few.merge(exact, on=["qid", "neighbor"])) > 0.9 * len(exact)
+
+
 def test_approximate_join_answers_every_query(spark, sf):
     approx = knn.knn_join_approx(spark, sf).toPandas()
     exact = knn.knn_join(spark, sf).toPandas()
