@@ -24,6 +24,8 @@ stored state and offsets.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +38,37 @@ EVENT_KEYS = ["run_id", "epoch", "event"]
 LATENESS_SECONDS = 6 * 3600
 # A row exactly at the watermark would already count as too late.
 WATERMARK = f"{LATENESS_SECONDS + 1} seconds"
+BATCH_BYTES = 256 << 20
 
 
-def step_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The step log as a de-duplicated stream with a six-hour watermark."""
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings that a stream takes over when it starts.
+
+    Every micro-batch saves the state of each partition, with rows or without, so their
+    number follows the cores.  A batch without input could only drop old state, which
+    the next one with input does as well.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def step_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The step log as a de-duplicated stream with a six-hour watermark.
+
+    A micro-batch takes ``files_per_trigger`` files, or by default as many as hold ``BATCH_BYTES``.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     if "://" not in path and os.path.isfile(path):
         # A table stored as one file: stream its folder, restricted to that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
@@ -102,7 +129,7 @@ def _append_events(spark: SparkSession, history: DataFrame, out: str, batch_id:
 
 
 def run_history_stream(spark: SparkSession, steps_path: str, out: str, checkpoint: str,
-                       with_events: bool = False, files_per_trigger: int = 1) -> None:
+                       with_events: bool = False, files_per_trigger: int | None = None) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     agg = step_stream(spark, steps_path, files_per_trigger).groupBy(*KEYS).agg(
         *epoch_aggregates(None), F.max("logged_at").alias("last_logged_at")
@@ -116,8 +143,9 @@ def run_history_stream(spark: SparkSession, steps_path: str, out: str, checkpoin
             _append_events(spark, history, out, batch_id, final_only=True)
         spark.range(1).select(version.alias("batch")).coalesce(1).write.mode("append").parquet(os.path.join(out, "batches"))
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(each_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with _state_settings(spark):
+        q = (agg.writeStream.outputMode("update").foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 

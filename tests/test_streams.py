@@ -114,3 +114,13 @@ def test_a_log_without_events_gives_an_empty_table(spark, sf, tmp_path):
     steps.where("epoch = 1").coalesce(1).write.parquet(str(tmp_path / "train_steps.parquet"))
     events = streams.training_events_stream(spark, str(tmp_path), out=str(tmp_path / "out"))
     assert events.columns == ["run_id", "epoch", "event", "value"] and events.count() == 0
+
+
+def test_small_files_share_a_batch_and_settings_return(spark, sf, tmp_path):
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    spark.read.parquet(os.path.join(sf, "train_steps.parquet")).repartition(12).write.parquet(log)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    S.run_history_stream(spark, log, out, os.path.join(out, "_ck"))
+    assert spark.read.parquet(os.path.join(out, "batches")).count() == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert_same(S.read_history(spark, out).toPandas(), training.epoch_rollup(spark, sf).toPandas())
