@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glasswing.operators.health import bin_edge, bin_index
+from glasswing.operators.health import bin_edge
 
 CHANNEL_COUNTS = (1, 3, 4)
 
@@ -127,38 +127,48 @@ def channel_stats(chw: DataFrame, tol: float = 1e-4, warn_pct: float = 20.0) ->
     )
 
 
-def grey(chw: DataFrame) -> Column:
-    """Channel mean at every (row, column) position, as doubles."""
-    hw = F.col("height") * F.col("width")
-    return F.transform(
-        F.sequence(F.lit(0), hw - 1),
-        lambda p: F.aggregate(
-            F.sequence(F.lit(0), F.col("channels") - 1), F.lit(0.0),
-            lambda a, ch: a + F.element_at("pixels", ch * hw + p + 1).cast("double"),
-        ) / F.col("channels"),
-    )
+def intensity_histogram(chw: DataFrame, bins: int = 20) -> DataFrame:
+    """Counts of grey values (the channel mean at every position) in equal-width bins.
 
+    Pixels are read twice, for the range and for the counts; tasks hand on a few numbers each.
+    """
+    import numpy as np
+    import pyarrow as pa
 
-def intensity_histogram(chw: DataFrame, bins: int = 20) -> DataFrame:
-    spark = chw.sparkSession
-    g = chw.select(grey(chw).alias("g"))
-    g = g.cache()
-    rng = g.agg(F.min(F.array_min("g")).alias("_mn"), F.max(F.array_max("g")).alias("_mx")).select(
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
-        F.lit(1).alias("_j"),
-    )
-    j = g.withColumn("_j", F.lit(1)).join(F.broadcast(rng), "_j")
-    # Per image: counts per bin (bins entries), then a sum over images by bin.
-    per_img = j.select(F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bins - 1)),
-        lambda b: F.size(F.filter("g", lambda v: bin_index(v, F.col("_lo"), F.col("_hi"), bins) == b)),
-    )).alias("bin", "c"))
-    counts = per_img.groupBy(F.col("bin").cast("int").alias("bin")).agg(F.sum("c").cast("long").alias("n"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"), F.lit(1).alias("_j")).join(F.broadcast(rng), "_j")
-    out = grid.join(counts, "bin", "left").select(
-        "bin", bin_edge(F.col("_lo"), F.col("_hi"), F.col("bin"), bins).alias("lo"),
-        bin_edge(F.col("_lo"), F.col("_hi"), F.col("bin") + 1, bins).alias("hi"),
+    def greys(batches):
+        for b in batches:
+            sizes = zip(*(b.column(c).to_pylist() for c in ("channels", "height", "width")), b.column("pixels"))
+            for channels, height, width, pixels in sizes:
+                planes = pixels.values.to_numpy(zero_copy_only=False).astype(np.float64)[: channels * height * width].reshape(channels, -1)
+                total = np.zeros(planes.shape[1])
+                for plane in planes:
+                    total += plane
+                grey = total / channels
+                yield grey[~np.isnan(grey)]
+
+    def ranges(batches):
+        found = [(float(g.min()), float(g.max())) for g in greys(batches) if len(g)]
+        if found:
+            low, high = zip(*found)
+            yield pa.RecordBatch.from_pydict({"lo": [min(low)], "hi": [max(high)]})
+
+    images = chw.select("channels", "height", "width", "pixels")
+    lo, hi = images.mapInArrow(ranges, "lo double, hi double").agg(F.min("lo"), F.max("hi")).first()
+    if lo is not None and lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+
+    def count(batches):
+        n = np.zeros(bins, dtype=np.int64)
+        if lo is not None:
+            edges = np.append(lo + np.arange(bins) * ((hi - lo) / bins), hi)
+            for g in greys(batches):
+                n += np.bincount(np.clip(np.searchsorted(edges, g, side="right") - 1, 0, bins - 1), minlength=bins)
+        yield pa.RecordBatch.from_pydict({"bin": pa.array(range(bins), pa.int32()), "n": pa.array(n)})
+
+    counts = images.mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n"))
+    low, high = F.lit(lo).cast("double"), F.lit(hi).cast("double")
+    out = chw.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).join(counts, "bin", "left").select(
+        "bin", bin_edge(low, high, F.col("bin"), bins).alias("lo"), bin_edge(low, high, F.col("bin") + 1, bins).alias("hi"),
         F.coalesce("n", F.lit(0).cast("long")).alias("n"),
     )
     from pyspark.sql import Window
