@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from glasswing.operators.text import EDGE_SPACE
 
+# Decoded pixels take four times the room of their bytes, so tasks hand them on in small batches.
+IMAGES_AT_ONCE = 64
 REPLACED, ESCAPE = "�", "\x01"
 
 
@@ -44,7 +46,7 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, IMAGES_AT_ONCE) for b in batches for i in range(0, b.num_rows, IMAGES_AT_ONCE)):
             sizes = [batch.column(c).to_pylist() for c in ("height", "width", "nChannels")]
             values = [planes(data.as_py(), *size) for data, *size in zip(batch.column("data"), *sizes)]
             ends = np.cumsum([0, *map(len, values)])
