@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from glasswing.operators.regions import learn_cuts, place, region_knn
+from glasswing.operators import regions
+from glasswing.operators.regions import learn_cuts, nearest, nearest_by_leaves, place, region_knn
 from glasswing.plans import knn, vectors
 
 
@@ -54,6 +55,28 @@ def test_regions_share_the_rows_evenly():
     assert len(sizes) == 64 and sizes.max() < 2 * len(v) / 64
 
 
+@pytest.mark.parametrize("p", [1.0, 2.0])
+def test_leaves_of_a_region_change_no_result(spark, p):
+    v, _ = _scattered(spark)
+    q, ids = v[::7], np.arange(len(v))
+    # Some queries come with a bound from elsewhere, others with none.
+    within = np.where(np.arange(len(q)) % 2, np.inf, 0.4)
+    by_leaves = nearest_by_leaves(q, ids[::7], v, ids, within, 5, p, True, leaf_rows=100)
+    for got, expected in zip(by_leaves, nearest(q, ids[::7], v, ids, within, 5, p, True)):
+        assert got.tolist() == expected.tolist()
+
+
+def test_an_exact_search_moves_few_copies_of_its_queries(spark, monkeypatch):
+    """Regions grow with the corpus, so most queries visit few of them."""
+    monkeypatch.setattr(regions, "REGION_ROWS", 50)
+    moved = []
+    meet = regions._meet
+    monkeypatch.setattr(regions, "_meet", lambda visits, *rest: moved.append(visits.count()) or meet(visits, *rest))
+    _, df = _scattered(spark, 20_000)
+    region_knn(df.where("id % 5 = 0"), df, "id", "id", "v", 5)
+    assert len(moved) == 2 and moved[0] == 4000 and moved[1] < 5 * moved[0]
+
+
 def test_few_visits_keep_most_neighbours(spark):
     _, df = _scattered(spark)
     q = df.where("id % 5 = 0")
