@@ -45,11 +45,11 @@ BATCH_BYTES = 256 << 20
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Settings that a stream takes over when it starts.
 
-    Every micro-batch saves the state of each partition, with rows or without, so their
-    number follows the cores.  A batch without input could only drop old state, which
+    Every micro-batch saves the state of each partition, with rows or without, and holds a
+    bounded number of bytes, so there is one partition for each core.  A batch without input could only drop old state, which
     the next one with input does as well.
     """
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     before = {name: spark.conf.get(name) for name in wanted}
     try:

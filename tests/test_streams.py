@@ -124,3 +124,16 @@ def test_small_files_share_a_batch_and_settings_return(spark, sf, tmp_path):
     assert spark.read.parquet(os.path.join(out, "batches")).count() == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert_same(S.read_history(spark, out).toPandas(), training.epoch_rollup(spark, sf).toPandas())
+
+
+def test_state_has_at_most_one_partition_for_each_core(spark):
+    """Every partition's state is saved with every micro-batch, so more of them only add files."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "500")
+    try:
+        with S._state_settings(spark):
+            assert int(spark.conf.get(name)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(name) == "500"
+    finally:
+        spark.conf.set(name, before)
