@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from glasswing.operators import trees as TR
 from glasswing.plans import housing as H
@@ -35,3 +36,12 @@ def test_image_report_keeps_to_its_model(spark, odd, tmp_path):
         table = spark.read.parquet(row["path"]).toPandas()
         assert len(table) and set(table.get("model_id", ["img-cnn-main"])) == {"img-cnn-main"}
         assert set(table.get("run_id", [])) <= {"img-cnn-main", "r000-0000"}
+
+
+def test_a_report_leaves_no_shuffle_files_of_its_steps(spark, tmp_path):
+    disk = spark._jsc.sc().env().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    counted = lambda spark, root: spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    index = reports.run_report(spark, "", [("a", "first", counted), ("b", "second", counted)], "made-up", str(tmp_path / "report")).collect()
+    assert [r["rows"] for r in index] == [7, 7]
+    assert disk.getAllFiles().size() <= before
