@@ -9,12 +9,19 @@ by the image key so that every rerun produces the same copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glasswing.operators.health import bin_edge
 
 CHANNEL_COUNTS = (1, 3, 4)
+# Tasks look at images in stacks of about this many values.
+VALUES = 1 << 20
 
 
 def layout(shape="shape") -> Column:
@@ -40,10 +47,11 @@ def to_chw(images: DataFrame, class_index: dict[str, int]) -> DataFrame:
     )
     hw = F.col("height") * F.col("width")
     n = F.col("channels") * hw
-    reorder = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.element_at("pixels", ((i % hw) * F.col("channels") + F.floor(i / hw) + 1).cast("int")),
-    )
+    # A channel stored last takes every channels-th value.
+    reorder = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.col("channels")),
+        lambda first: F.transform(F.sequence(first, n, F.col("channels")), lambda i: F.element_at("pixels", i)),
+    ))
     pixels = F.when(F.col("layout") == "hwc", reorder).otherwise(F.col("pixels"))
     keys, vals = list(class_index), list(class_index.values())
     lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(v) for v in vals]))
@@ -69,22 +77,45 @@ def shapes(chw: DataFrame, small: int = 32) -> DataFrame:
     )
 
 
-def _row_moments(arr: str = "pixels"):
-    x = F.transform(arr, lambda v: v.cast("double"))
-    return [
-        F.size(arr).alias("_n"),
-        F.aggregate(x, F.lit(0.0), lambda a, v: a + v).alias("_s"),
-        F.aggregate(x, F.lit(0.0), lambda a, v: a + v * v).alias("_ss"),
-        F.array_min(x).alias("_mn"),
-        F.array_max(x).alias("_mx"),
-    ]
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches that hold about ``VALUES`` values, whatever the size of an image."""
+    for batch in batches:
+        longest = pc.max(pc.list_value_length(batch.column("pixels"))).as_py() or 1
+        step = max(1, VALUES // longest)
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
+def _stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Images of one size together: their rows, and their values as images x channels x height x width."""
+    for part in _chunks(batches):
+        sizes = np.stack([*(part.column(c).to_numpy() for c in ("channels", "height", "width")), pc.list_value_length(part.column("pixels")).to_numpy()], axis=1)
+        for kind in np.unique(sizes, axis=0):
+            rows = part.filter(pa.array((sizes == kind).all(axis=1)))
+            shape, length = kind[:3].tolist(), int(kind[3])
+            values = rows.column("pixels").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            yield rows, values.reshape(rows.num_rows, length)[:, : int(np.prod(shape))].reshape(-1, *shape)
+
+
+def _sums(x: np.ndarray) -> dict[str, list]:
+    """Count, sums and range of some values; as in Spark, NaN is the largest number."""
+    return {"n": [x.size], "s": [float(x.sum())], "ss": [float((x * x).sum())], "mn": [float(np.fmin.reduce(x, axis=None))], "mx": [float(x.max())]}
+
+
+SUMS = "n long, s double, ss double, mn double, mx double"
 
 
 def pooled_moments(images: DataFrame, arr: str = "pixels") -> DataFrame:
     """One row: n, min, max, mean, population var over all values of all arrays."""
-    per = images.select(*_row_moments(arr))
-    agg = per.agg(F.sum("_n").alias("n"), F.sum("_s").alias("_s"), F.sum("_ss").alias("_ss"),
-                  F.min("_mn").alias("min"), F.max("_mx").alias("max"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _chunks(batches):
+            x = part.column("pixels").flatten().drop_null().to_numpy().astype(np.float64)
+            if len(x):
+                yield pa.RecordBatch.from_pydict(_sums(x))
+
+    agg = images.select(F.col(arr).alias("pixels")).mapInArrow(run, SUMS).agg(
+        F.sum("n").alias("n"), F.sum("s").alias("_s"), F.sum("ss").alias("_ss"), F.min("mn").alias("min"), F.max("mx").alias("max"))
     mean = F.col("_s") / F.col("n")
     return agg.select("n", "min", "max", mean.alias("mean"),
                       F.greatest(F.col("_ss") / F.col("n") - mean * mean, F.lit(0.0)).alias("var"))
@@ -103,17 +134,17 @@ def pixel_range(images: DataFrame) -> DataFrame:
 
 
 def channel_stats(chw: DataFrame, tol: float = 1e-4, warn_pct: float = 20.0) -> DataFrame:
-    g = pooled_moments(chw).select(F.col("min").alias("_gmin"), F.col("max").alias("_gmax"), F.lit(1).alias("_j"))
-    j = chw.withColumn("_j", F.lit(1)).join(F.broadcast(g), "_j")
-    hw = F.col("height") * F.col("width")
-    channel = j.select("pixels", "_gmin", "_gmax", hw.alias("hw"), F.explode(F.sequence(F.lit(0), F.col("channels") - 1)).alias("channel"))
-    channel = channel.select("channel", "_gmin", "_gmax", F.transform(F.slice("pixels", F.col("hw") * F.col("channel") + 1, F.col("hw")), lambda v: v.cast("double")).alias("vals"))
-    sat = F.size(F.filter("vals", lambda v: (F.abs(v - F.col("_gmin")) <= tol) | (F.abs(v - F.col("_gmax")) <= tol)))
-    per = channel.select(
-        "channel", F.size("vals").alias("n"), F.aggregate("vals", F.lit(0.0), lambda a, v: a + v).alias("s"),
-        F.aggregate("vals", F.lit(0.0), lambda a, v: a + v * v).alias("ss"),
-        F.array_min("vals").alias("mn"), F.array_max("vals").alias("mx"), sat.alias("sat"),
-    )
+    low, high = pooled_moments(chw).select("min", "max").first()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, images in _stacks(batches):
+            for channel in range(images.shape[1]):
+                x = images[:, channel]
+                if x.size:
+                    sat = np.count_nonzero((np.abs(x - low) <= tol) | (np.abs(x - high) <= tol))
+                    yield pa.RecordBatch.from_pydict({"channel": pa.array([channel], pa.int32()), **_sums(x), "sat": [sat]})
+
+    per = chw.select("channels", "height", "width", "pixels").mapInArrow(run, f"channel int, {SUMS}, sat long")
     agg = per.groupBy("channel").agg(
         F.sum("n").cast("long").alias("n"), F.sum("s").alias("_s"), F.sum("ss").alias("_ss"),
         F.min("mn").alias("min"), F.max("mx").alias("max"), F.sum("sat").alias("_sat"),
@@ -132,19 +163,13 @@ def intensity_histogram(chw: DataFrame, bins: int = 20) -> DataFrame:
 
     Pixels are read twice, for the range and for the counts; tasks hand on a few numbers each.
     """
-    import numpy as np
-    import pyarrow as pa
-
     def greys(batches):
-        for b in batches:
-            sizes = zip(*(b.column(c).to_pylist() for c in ("channels", "height", "width")), b.column("pixels"))
-            for channels, height, width, pixels in sizes:
-                planes = pixels.values.to_numpy(zero_copy_only=False).astype(np.float64)[: channels * height * width].reshape(channels, -1)
-                total = np.zeros(planes.shape[1])
-                for plane in planes:
-                    total += plane
-                grey = total / channels
-                yield grey[~np.isnan(grey)]
+        for _, stack in _stacks(batches):
+            total = np.zeros((len(stack), *stack.shape[2:]))
+            for channel in range(stack.shape[1]):
+                total += stack[:, channel]
+            grey = (total / stack.shape[1]).ravel()
+            yield grey[~np.isnan(grey)]
 
     def ranges(batches):
         found = [(float(g.min()), float(g.max())) for g in greys(batches) if len(g)]
@@ -190,31 +215,23 @@ def near_duplicates(chw: DataFrame, size: int = 8) -> DataFrame:
     the first cell most significant, as a signed 64-bit integer.  It is
     computed with numpy over Arrow batches; only (id, hash) pairs are shuffled.
     """
-    import numpy as np
-    import pandas as pd
-
-    def hashes(batches):
-        for b in batches:
-            out = np.zeros(len(b), dtype=np.int64)
-            for i, (c, h, w, px) in enumerate(zip(b["channels"], b["height"], b["width"], b["pixels"])):
-                g = np.asarray(px, dtype=np.float64).reshape(int(c), int(h), int(w)).mean(axis=0)
-                y = np.arange(size) * (h - 1) / (size - 1)
-                x = np.arange(size) * (w - 1) / (size - 1)
-                y0, x0 = np.floor(y).astype(int), np.floor(x).astype(int)
-                y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
-                wy, wx = (y - y0)[:, None], (x - x0)[None, :]
-                cells = ((1 - wy) * (1 - wx) * g[np.ix_(y0, x0)] + (1 - wy) * wx * g[np.ix_(y0, x1)]
-                         + wy * (1 - wx) * g[np.ix_(y1, x0)] + wy * wx * g[np.ix_(y1, x1)]).ravel()
-                bits = (cells > cells.mean()).astype(np.uint64)
-                v = np.uint64(0)
-                for bit in bits:
-                    v = (v << np.uint64(1)) | bit
-                out[i] = v.astype(np.int64)
-            yield pd.DataFrame({"image_id": b["image_id"], "hash": out})
-
-    hashed = chw.select("image_id", "channels", "height", "width", "pixels").mapInPandas(
-        hashes, "image_id bigint, hash bigint"
-    )
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, stack in _stacks(batches):
+            grey = stack.mean(axis=1)
+            h, w = grey.shape[1:]
+            y, x = np.arange(size) * (h - 1) / (size - 1), np.arange(size) * (w - 1) / (size - 1)
+            y0, x0 = np.floor(y).astype(int), np.floor(x).astype(int)
+            y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
+            wy, wx = (y - y0)[:, None], (x - x0)[None, :]
+            at = lambda r, c: grey[:, r[:, None], c[None, :]]
+            cells = (1 - wy) * (1 - wx) * at(y0, x0) + (1 - wy) * wx * at(y0, x1) + wy * (1 - wx) * at(y1, x0) + wy * wx * at(y1, x1)
+            cells = np.ascontiguousarray(cells).reshape(len(cells), -1)
+            found = np.zeros(len(cells), np.uint64)
+            for bit in (cells > cells.mean(axis=1, keepdims=True)).T:
+                found = (found << np.uint64(1)) | bit.astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([rows.column("image_id"), pa.array(found.view(np.int64))], names=["image_id", "hash"])
+
+    hashed = chw.select("image_id", "channels", "height", "width", "pixels").mapInArrow(hashes, "image_id bigint, hash bigint")
     groups = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("image_id")).alias("image_ids"))
     totals = groups.agg((F.sum("n") - F.count(F.lit(1))).cast("long").alias("duplicates"), F.lit(1).alias("_j"))
     return groups.where(F.col("n") >= 2).withColumn("_j", F.lit(1)).join(F.broadcast(totals), "_j").select(
@@ -243,7 +260,6 @@ def augment(chw: DataFrame, seed: int = 42, copies: int = 1, pad: int = 4, flip_
     The random stream of each copy is seeded by (seed, image_id, copy), so the
     result does not depend on partitioning or task order.
     """
-    import numpy as np
     import pandas as pd
 
     def one(px, c, h, w, rng):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from glasswing.operators.images import intensity_histogram, to_chw
+from glasswing.operators.images import channel_stats, intensity_histogram, to_chw
 
 
 def test_histogram_counts_every_grey_value(spark):
@@ -20,3 +20,17 @@ def test_histogram_counts_every_grey_value(spark):
     assert np.allclose(got.lo, edges[:-1]) and np.allclose(got.hi, edges[1:])
     # Tasks count the pixels; no expression repeats the reordering of an image for each of them.
     assert "filter(" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_channel_stats_are_counted_in_tasks(spark):
+    """Two sizes of made-up images, one with channels last."""
+    rng = np.random.default_rng(2)
+    last, first = rng.random((9, 5, 6, 3)).astype(np.float32), rng.random((8, 3, 7, 7)).astype(np.float32)
+    rows = [(i, "train", "a", list(x.shape), x.ravel().tolist()) for i, x in enumerate([*last, *first])]
+    df = spark.createDataFrame(rows, "image_id long, split string, class_name string, shape array<int>, pixels array<float>")
+    plan = channel_stats(to_chw(df, {"a": 0}))
+    got = plan.orderBy("channel").toPandas()
+    for channel in range(3):
+        x = np.concatenate([last[..., channel].ravel(), first[:, channel].ravel()]).astype(float)
+        assert got.n[channel] == len(x) and np.allclose(got.loc[channel, ["mean", "sd", "min", "max"]].astype(float), [x.mean(), x.std(), x.min(), x.max()])
+    assert "lambda" not in plan._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
