@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from glasswing.operators.images import channel_stats, intensity_histogram, to_chw
+from glasswing.plans.scorecards import image_health_scorecard
 
 
 def test_histogram_counts_every_grey_value(spark):
@@ -34,3 +35,12 @@ def test_channel_stats_are_counted_in_tasks(spark):
         x = np.concatenate([last[..., channel].ravel(), first[:, channel].ravel()]).astype(float)
         assert got.n[channel] == len(x) and np.allclose(got.loc[channel, ["mean", "sd", "min", "max"]].astype(float), [x.mean(), x.std(), x.min(), x.max()])
     assert "lambda" not in plan._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+
+
+def test_the_scorecard_keeps_no_images_in_memory(spark, tmp_path):
+    rows = [(i, "train", "a", [4, 4], [float(i + j) for j in range(16)]) for i in range(5)]  # made-up images
+    df = spark.createDataFrame(rows, "image_id long, split string, class_name string, shape array<int>, pixels array<float>")
+    df.write.parquet(str(tmp_path / "images.parquet"))
+    before = spark._jsc.sc().getPersistentRDDs().size()
+    assert image_health_scorecard(spark, str(tmp_path)).count()
+    assert spark._jsc.sc().getPersistentRDDs().size() == before
