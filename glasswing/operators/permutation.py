@@ -63,8 +63,10 @@ def permutation_importance(df: DataFrame, key: str, features: list[str], target:
     scores = preds.where(F.col("prediction").isNotNull()).groupBy("model_id", "_r", "_f").agg(
         (1 - F.sum(err * err) / (F.var_pop("_y") * F.count(F.lit(1)))).alias("r2")
     )
-    base = scores.where(F.col("_r") == -1).select("model_id", F.col("r2").alias("_base"))
-    drops = scores.where(F.col("_r") >= 0).join(base, "model_id").select(
+    # The baseline is looked up beside the other scores: a join would score all variants twice.
+    model = Window.partitionBy("model_id")
+    based = scores.select("*", F.min("_r").over(model).alias("_first"), F.max(F.when(F.col("_r") == -1, F.col("r2"))).over(model).alias("_base"))
+    drops = based.where((F.col("_r") >= 0) & (F.col("_first") == -1)).select(
         "model_id", F.col("_f").alias("feature"), (F.col("_base") - F.col("r2")).alias("drop")
     )
     agg = drops.groupBy("model_id", "feature").agg(F.avg("drop").alias("mean"), F.stddev_pop("drop").alias("sd"))

@@ -24,10 +24,11 @@ def _regressors(spark: SparkSession, root: str):
 
     def predict(frame: DataFrame, keep: list[str]) -> DataFrame:
         parts = []
-        for m, model in linear.items():
-            w = model.classes[min(model.classes)]
-            parts.append(frame.select(*keep, F.lit(m).alias("model_id"),
-                                      L.raw_score(w, model.features).alias("prediction")))
+        if linear:
+            # One reading of the frame serves all linear models.
+            scores = [F.struct(F.lit(m).alias("model_id"), L.raw_score(model.classes[min(model.classes)], model.features).alias("prediction"))
+                      for m, model in linear.items()]
+            parts.append(frame.select(*keep, F.inline(F.array(*scores))))
         if ensembles:
             parts.append(TR.predict(frame, ensembles, keep))
         out = parts[0]
