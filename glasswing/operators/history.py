@@ -68,12 +68,13 @@ def training_curves(history: DataFrame, small: float | None = 0.01) -> DataFrame
 
 
 def training_events(history: DataFrame, spike: float = 1.5, divergence: float = 1.3,
-                    plateau_rows: int = 6, plateau_range: float = 0.001) -> DataFrame:
-    """run_id, epoch, event, value for every spike, plateau and divergence."""
+                    plateau_rows: int = 6, plateau_range: float = 0.001, keep: list[str] | None = None) -> DataFrame:
+    """run_id, epoch, event, value for every spike, plateau and divergence, and the epoch's columns in ``keep``."""
+    keep = keep or []
     w = Window.partitionBy("run_id").orderBy("epoch")
     frame = w.rowsBetween(-(plateau_rows - 1), 0)
     h = history.select(
-        "run_id", "epoch", "train_loss", "val_loss",
+        "run_id", "epoch", "train_loss", "val_loss", *keep,
         F.lag("train_loss").over(w).alias("_pt"),
         F.lag("val_loss").over(w).alias("_pv"),
         F.count(F.lit(1)).over(frame).alias("_rows"),
@@ -90,8 +91,8 @@ def training_events(history: DataFrame, spike: float = 1.5, divergence: float =
         F.when(is_plateau, F.struct(F.lit("plateau").alias("event"), F.col("train_loss").alias("value"))),
         F.when(is_div, F.struct(F.lit("divergence").alias("event"), F.col("val_loss").alias("value"))),
     )
-    return h.select("run_id", "epoch", F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")).select(
-        "run_id", "epoch", "e.event", "e.value"
+    return h.select("run_id", "epoch", *keep, F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")).select(
+        "run_id", "epoch", "e.event", "e.value", *keep
     )
 
 

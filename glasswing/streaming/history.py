@@ -24,8 +24,10 @@ stored state and offsets.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,15 +63,21 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def _is_file(path: str, files: list[str]) -> bool:
+    """Whether a table's path is its only file; tells so for any store that Spark reads."""
+    plain = lambda name: re.sub("^[a-z0-9+.-]+:/*", "/", name)
+    return len(files) == 1 and plain(unquote(files[0])).endswith(os.path.normpath(plain(path)))
+
+
 def step_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The step log as a de-duplicated stream with a six-hour watermark.
 
     A micro-batch takes ``files_per_trigger`` files, or by default as many as hold ``BATCH_BYTES``.
     """
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
     limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
-    reader = spark.readStream.schema(schema).option(*limit)
-    if "://" not in path and os.path.isfile(path):
+    reader = spark.readStream.schema(table.schema).option(*limit)
+    if _is_file(path, table.inputFiles()):
         # A table stored as one file: stream its folder, restricted to that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
@@ -110,17 +118,16 @@ def _all_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | No
 
 
 def _append_events(spark: SparkSession, history: DataFrame, out: str, batch_id: int, final_only: bool) -> None:
-    events = training_events(history.select(*HISTORY_COLUMNS))
+    events = training_events(history, keep=["last_logged_at"])
     if final_only:
-        newest = history.agg(F.max("last_logged_at")).first()[0]
+        # No epoch's newest row is older than its earlier ones, so all rows tell the newest time.
+        newest = _read(spark, os.path.join(out, "history")).where(F.col("v") <= batch_id).agg(F.max("last_logged_at")).first()[0]
         if newest is None:
             return
-        final = history.where(
-            F.col("last_logged_at") < F.lit(newest) - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-        ).select(*KEYS)
         # An event needs its epoch and the five before it to be final; epochs
         # of a run become final in order, so checking the event's epoch suffices.
-        events = events.join(final, KEYS, "left_semi")
+        events = events.where(F.col("last_logged_at") < F.lit(newest) - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS"))
+    events = events.drop("last_logged_at")
     done = _all_rows(spark, os.path.join(out, "events"), EVENT_KEYS)
     if done is not None:
         events = events.join(done.select(*EVENT_KEYS), EVENT_KEYS, "left_anti")

@@ -137,3 +137,22 @@ def test_state_has_at_most_one_partition_for_each_core(spark):
         assert spark.conf.get(name) == "500"
     finally:
         spark.conf.set(name, before)
+
+
+def test_a_table_of_one_file_streams_from_any_store(spark, sf, tmp_path):
+    """The path names its file system, here through a mount table, so only Spark can look behind it."""
+    steps = spark.read.parquet(os.path.join(sf, "train_steps.parquet")).where("epoch < 4")
+    steps.coalesce(1).write.parquet(str(tmp_path / "parts"))
+    part, = (tmp_path / "parts").glob("*.parquet")
+    (tmp_path / "store").mkdir()
+    os.link(part, tmp_path / "store" / "train_steps.parquet")
+    spark.conf.set("fs.viewfs.mounttable.logs.link./in", (tmp_path / "store").as_uri())
+    history = streams.epoch_rollup_stream(spark, "viewfs://logs/in", out=str(tmp_path / "out")).toPandas()
+    assert_same(history, training.epoch_rollup(spark, str(tmp_path / "store")).toPandas())
+
+
+def test_only_a_table_that_is_a_file_counts_as_one():
+    assert S._is_file("/a b/t.parquet", ["file:///a%20b/t.parquet"])
+    assert S._is_file("hdfs:///a/t.parquet", ["hdfs://host:8020/a/t.parquet"])
+    assert not S._is_file("/a/t.parquet", ["file:///a/t.parquet/t.parquet"])
+    assert not S._is_file("/a/t.parquet", ["file:///a/t.parquet/1.parquet", "file:///a/t.parquet/2.parquet"])
