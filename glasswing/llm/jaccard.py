@@ -5,8 +5,8 @@ of those shingles and each band of sizes that can reach the threshold.  This mis
 pair.  How rare a shingle is comes from a sample and only decides how full tiles get.
 
 A tile of thousands of copies never becomes all its pairs.  A text first meets one other of
-its tiles, the one that it shares most of them with.  What that links is a group, and a text outside
-then looks for one link with each other group of its tiles.  Inside a task, hashed bitmaps bound the overlap of
+its tiles, the one that it shares most of them with.  What that links is a group, and texts of different
+groups in a tile are then compared inside tasks.  Hashed bitmaps bound the overlap of
 two texts from above, and sorted shingles are intersected where that bound allows a link.
 """
 
@@ -33,6 +33,7 @@ SAMPLE = 5_000
 COMMON = 200_000
 HELD = 2_000_000
 SLOTS = 1 << 22
+BLOCK = 1_000
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
@@ -271,6 +272,80 @@ def _open(tiles: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     return marked.where("least != most").select("key", "row", "n", "own", "drawn.hub", "drawn.main")
 
 
+def lacking(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many bits of each row of ``x`` the row of ``y`` lacks."""
+    return np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
+
+
+def across(part: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """``row, unit`` of texts in whole, sorted tiles that may be similar to one of another group there.
+
+    The text of the smaller group is the one that looks for a link with the other group.
+    """
+    row, own, size, n, block = (part.column(c).to_numpy() for c in ("row", "own", "size", "n", "block"))
+    places = np.stack([part.column(c).to_numpy() for c in ("key", "low", "high")])
+    inner = places[1] == places[2]
+    edges = np.concatenate([[0], np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1, [len(row)]])
+    ends = np.repeat(edges[1:], np.diff(edges))
+    flat, lengths = flat_sets(part.column("values"))
+    starts = np.cumsum(lengths) - lengths
+    found, at, step = [np.empty((2, 0), np.int64)], np.arange(len(row)), 1
+    # Each text meets the next one of its tile, then the one after that, and so on.
+    while len(at := at[at + step < ends[at]]):
+        a, b = at, at + step
+        step += 1
+        fits = (own[a] != own[b]) & (inner[a] | (block[a] != block[b])) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+        a, b = a[fits], b[fits]
+        for x, y in np.unique(np.stack([lengths[a], lengths[b]]), axis=1).T.tolist():
+            same = (lengths[a] == x) & (lengths[b] == y)
+            i, j = a[same], b[same]
+            left, right = (folded(flat[starts[k][:, None] + np.arange(words)], min(x, y)) for k, words in ((i, x), (j, y)))
+            shared = np.minimum(n[i] - lacking(left, right), n[j] - lacking(right, left))
+            near = (100 + percent) * shared >= percent * (n[i] + n[j])
+            i, j = i[near], j[near]
+            first = (size[i] < size[j]) | ((size[i] == size[j]) & (own[i] < own[j]))
+            found.append(np.stack([np.where(first, row[i], row[j]), np.where(first, own[j], own[i])]))
+    return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
+
+
+def _across(tiles: DataFrame, groups: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """``row, unit``: texts that may be similar to one of another group, the ``unit``, by their bitmaps.
+
+    Tiles are cut into blocks, so that a task holds two blocks at most, and each pair of blocks meets in one task.
+    """
+    sizes = groups.groupBy("own").agg(F.count("*").alias("size"))
+    own = tiles.join(groups.join(sizes, "own"), "row", "left").select("key", "row", F.coalesce("own", "row").alias("own"), F.coalesce("size", F.lit(1)).alias("size"))
+    tile = Window.partitionBy("key")
+    blocks = F.ceil(F.count("*").over(tile) / BLOCK).cast("int")
+    marked = own.select("*", blocks.alias("blocks"), F.min("own").over(tile).alias("least"), F.max("own").over(tile).alias("most")).where("least != most")
+    dealt = marked.withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keys = ["key", "low", "high"]
+    placed = dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "row", "own", "size").join(table, "row")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def met(part: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*map(pa.array, across(part, percent))], names=["row", "unit"])
+
+        kept = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if kept is not None:
+                batch = pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0]
+            # The last tile may go on in the next batch.
+            inside = np.ones(batch.num_rows, bool)
+            for c in keys:
+                inside &= batch.column(c).to_numpy() == batch.column(c)[-1].as_py()
+            begin = int(inside.argmax())
+            kept = batch.slice(begin)
+            if begin:
+                yield met(batch.slice(0, begin))
+        if kept is not None:
+            yield met(kept)
+
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "row long, unit long").distinct()
+
+
 def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``a, b``: links that connect all texts that any links connect."""
     alone = F.count("*").over(Window.partitionBy("key")) == 1
@@ -278,9 +353,9 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
     tiles = written(every.withColumn("alone", alone).where("not alone").drop("alone"), "tiles")
     small = written(tiles.select("row").distinct().join(sets.drop("keys"), "row").withColumnRenamed("bits", "values"), "bitmaps")
 
-    def linked(visits: DataFrame, members: DataFrame) -> DataFrame:
-        # Bitmaps decide whose shingles are looked at.
-        maybe = written(meet(visits, members, small.select("row", "n", "values"), Bounded, percent).select("row", "unit"), "maybe").join(small.select("row", "n"), "row")
+    def linked(near: DataFrame, members: DataFrame) -> DataFrame:
+        # Bitmaps have decided whose shingles are looked at.
+        maybe = near.join(small.select("row", "n"), "row")
         within = members.join(maybe.select("unit").distinct(), "unit", "left_semi")
         wanted = maybe.select("row").unionByName(within.select("row")).distinct().join(small.drop("values"), "row")
         texts_ = written(shingles_of(docs, wanted.select("row", "doc_id", "low", "high"), width).withColumn("n", F.size("values").cast("long")).dropDuplicates(["row"]), "shingles")
@@ -291,18 +366,17 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
         # The text met is the one that shares most tiles.
         shared = _open(tiles, groups, turn).where("own != main and row != hub").groupBy("row", "n", "hub").agg(F.count("*").alias("times"))
         visits = written(shared.groupBy("row", "n").agg(F.max_by("hub", F.struct("times", "hub")).alias("unit")), "visits")
-        found = linked(visits, visits.select("unit", F.col("unit").alias("row")).distinct())
+        hubs = visits.select("unit", F.col("unit").alias("row")).distinct()
+        near = written(meet(visits, hubs, small.select("row", "n", "values"), Bounded, percent).select("row", "unit"), "maybe")
+        found = linked(near, hubs)
         links = written(found if links is None else links.unionByName(found), "found")
-        groups = written(_groups(links), "groups")
-    # Whoever is outside the main group of a tile looks for one link with each other group there.
-    marked = written(_open(tiles, groups, TURNS), "open")
-    others = marked.groupBy("key", F.col("own").alias("unit")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    apart = marked.where("own != main").join(others, "key").where("own != unit and (unit = main or own < unit)")
-    fits = (100 * F.col("high") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("low"))
-    visits = written(apart.where(fits).select("row", "n", "unit").distinct(), "visits")
-    wanted = visits.select("unit").distinct()
+        groups = written(_groups(links), "groups") if turn < TURNS - 1 else None
+    # A large group of near copies is one unit from here on, however its texts found each other.
+    groups = written(components(links).select(F.col("id").alias("row"), F.col("component").alias("own")), "groups")
+    near = written(_across(tiles, groups, small.select("row", "n", "values"), percent), "near")
+    wanted = near.select("unit").distinct()
     members = groups.select(F.col("own").alias("unit"), "row").unionByName(wanted.select("unit", F.col("unit").alias("row"))).distinct()
-    return links.unionByName(linked(visits, members))
+    return links.unionByName(linked(near, members))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:

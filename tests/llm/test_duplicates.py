@@ -61,6 +61,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), plain[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_of_one_full_tile_meet_in_blocks(spark, monkeypatch):
+    """A tile of 90 made-up texts, 30 of them with a near copy of another group, gives those pairs and no others."""
+    monkeypatch.setattr(jaccard, "BLOCK", 20)
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 1 << 63, 100).astype(np.uint64)) for _ in range(60)]
+    sets += [np.unique(np.append(s[5:], rng.integers(0, 1 << 63, 5).astype(np.uint64))) for s in sets[:30]]
+    table = spark.createDataFrame([(i, len(s), jaccard.bitmap(s).view(np.int64).tolist()) for i, s in enumerate(sets)], "row long, n long, values array<long>")
+    tiles = table.selectExpr("7L as key", "row")
+    groups = spark.createDataFrame([(i, 30) for i in range(30, 60)], "row long, own long")
+    found = {tuple(r) for r in jaccard._across(tiles, groups, table, 80).collect()}
+    assert found == {(i, i + 60) for i in range(30)}
+
+
 def test_near_duplicates_keep_null_and_repeated_ids(spark):
     rows = jaccard.near_duplicates(documents(spark, odd_texts())).collect()
     assert Counter(r.doc_id for r in rows) == Counter([None, *range(8), 4, 99])
