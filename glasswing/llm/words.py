@@ -7,6 +7,7 @@ and carriage return, and ``bytes.lower()`` changes A-Z only.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -19,10 +20,19 @@ TABLE_SIZE = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release() -> None:
+    """Gives freed memory back to the system; a Python worker that lives on would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes of ``text`` each.
 
-    Bounds what a task holds as Python objects; a longer text stands alone.
+    Bounds what a task holds as Python objects; a longer text stands alone.  Freed memory
+    goes back to the system at the end.
     """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -32,6 +42,8 @@ def pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterat
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    batch = None
+    release()
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -70,3 +70,16 @@ def test_nonnegative_least_squares_meets_its_conditions():
     x = packing.nonnegative_least_squares(a, b)
     gain = a.T @ (b - a @ x)
     assert x.min() >= 0 and gain.max() < 1e-6 and np.abs(gain[x > 0]).max() < 1e-6
+
+
+def test_a_read_through_input_leaves_no_freed_memory_behind(monkeypatch):
+    import pyarrow as pa
+
+    from glasswing.llm import words
+
+    calls = []
+    monkeypatch.setattr(words, "release", lambda: calls.append(1))
+    batch = pa.RecordBatch.from_pydict({"text": ["one two", None, "three"]})
+    found = words.pieces(iter([batch, batch]), size=5)
+    assert next(found).num_rows == 1 and not calls
+    assert sum(p.num_rows for p in found) == 5 and calls == [1]
