class_report: read and classify the scored rows once

Symptom: class_report spent 3924 CPU seconds per GB of scores and read 727 MB of shuffles for 52 MB written.
Evidence: its plan joined supports, prediction totals and true positives, and united three kinds of rows; every branch removed repeated outputs and computed class probabilities anew (41 exchanges, 30 sort aggregates on 816,000 rows).
Fix: each cell of the confusion counts gives one row for its label and one for its prediction, so one small aggregation yields all class totals; class rows, macro and weighted means come from one more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2412 -> 240 s, shuffle 0.51 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 12158 -> 521 s, shuffle 3.51 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2266 -> 215 s, shuffle 0.51 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -90,9 +90,17 @@ def cell_counts(cls: DataFrame) -> DataFrame:
 
 
 def _class_sets(counts: DataFrame) -> DataFrame:
-    labels = counts.select(*GROUP, F.col("label").alias("c"))
-    preds = counts.select(*GROUP, F.col("predicted").alias("c"))
-    return labels.unionByName(preds).distinct()
+    """model_id, split, c, tp, support, n_pred: every class that occurs as a label or a prediction.
+
+    A cell of the counts gives one row for its label and one for its prediction, so the classes
+    and their totals come from one aggregation.  Totals are 0 where the model or split is missing.
+    """
+    known = F.col("model_id").isNotNull() & F.col("split").isNotNull()
+    n, none = F.when(known, F.col("n")).otherwise(0), F.lit(0).cast("long")
+    right = F.when(F.col("label") == F.col("predicted"), n).otherwise(0)
+    return counts.select(
+        *GROUP, F.stack(F.lit(2), "label", right, n, none, "predicted", none, none, n).alias("c", "tp", "support", "n_pred"),
+    ).groupBy(*GROUP, "c").agg(F.sum("tp").alias("tp"), F.sum("support").alias("support"), F.sum("n_pred").alias("n_pred"))
 
 
 def confusion_matrix(cls: DataFrame) -> DataFrame:
@@ -113,38 +121,28 @@ def confusion_matrix(cls: DataFrame) -> DataFrame:
 
 def per_class_metrics(cls: DataFrame) -> DataFrame:
     """tp, fp, fn, precision, recall, f1 and support per model, split and class."""
-    counts = cell_counts(cls)
-    tp = counts.where(F.col("label") == F.col("predicted")).select(*GROUP, F.col("label").alias("c"), F.col("n").alias("tp"))
-    support = counts.groupBy(*GROUP, F.col("label").alias("c")).agg(F.sum("n").alias("support"))
-    predicted = counts.groupBy(*GROUP, F.col("predicted").alias("c")).agg(F.sum("n").alias("n_pred"))
-    keys = GROUP + ["c"]
-    m = (
-        _class_sets(counts).join(tp, keys, "left").join(support, keys, "left").join(predicted, keys, "left")
-        .fillna(0, ["tp", "support", "n_pred"])
-    )
+    m = _class_sets(cell_counts(cls))
     p = F.when(F.col("n_pred") > 0, F.col("tp") / F.col("n_pred")).otherwise(0.0)
     r = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
     m = m.withColumn("precision", p).withColumn("recall", r)
     f1 = F.when(F.col("precision") + F.col("recall") > 0,
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(0.0)
-    return m.withColumn("f1", f1).withColumn("support", F.col("support").cast("long"))
+    return m.withColumn("f1", f1)
 
 
 def class_report(cls: DataFrame) -> DataFrame:
+    """precision, recall, f1 and support per model, split and class, and their macro and support-weighted means.
+
+    Every row is a weighted mean of class metrics, a class being the mean of itself alone, so
+    the metrics are needed once and not again for each kind of mean.
+    """
     per = per_class_metrics(cls)
-    rows = per.select(*GROUP, F.col("c").cast("string").alias("class"), "precision", "recall", "f1", "support")
-    tot = per.groupBy(*GROUP).agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        (F.sum(F.col("precision") * F.col("support")) / F.sum("support")).alias("wp"),
-        (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
-        (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"),
-        F.sum("support").cast("long").alias("total"),
-    )
-    macro = tot.select(*GROUP, F.lit("macro").alias("class"), F.col("mp").alias("precision"),
-                       F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("total").alias("support"))
-    weighted = tot.select(*GROUP, F.lit("weighted").alias("class"), F.col("wp").alias("precision"),
-                          F.col("wr").alias("recall"), F.col("wf").alias("f1"), F.col("total").alias("support"))
-    return rows.unionByName(macro).unionByName(weighted)
+    one, support = F.lit(1.0), F.col("support").cast("double")
+    parts = per.select(*GROUP, "precision", "recall", "f1", "support", F.stack(
+        F.lit(3), F.col("c").cast("string"), one, F.lit("macro"), one, F.lit("weighted"), support,
+    ).alias("class", "weight"))
+    mean = lambda metric: (F.sum(F.col(metric) * F.col("weight")) / F.sum("weight")).alias(metric)
+    return parts.groupBy(*GROUP, "class").agg(mean("precision"), mean("recall"), mean("f1"), F.sum("support").alias("support"))
 
 
 def worst_classes(cls: DataFrame, n: int = 5, split: str = "test") -> DataFrame:
