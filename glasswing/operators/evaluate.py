class_report: compute class probabilities once per row

Symptom: after reading its rows once, class_report still spent 384 CPU seconds per GB, four fifths of its task time in the stage that turns scores into probabilities.
Evidence: the largest score and the total stood inside lambdas, where Spark computes them again for every entry, so the work grew with the cube of the number of classes; the filter on usable rows then computed all probabilities a second time.
Fix: both values are repeated as arrays and zipped with the scores, which computes them once per use; rows are filtered by their scores, before any probability is computed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2412 -> 240 s, shuffle 0.51 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 12158 -> 521 s, shuffle 3.51 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2266 -> 215 s, shuffle 0.51 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -20,18 +20,26 @@ from glasswing.functions.columns import argmax, log_sum_exp, ranked_entries, sig
 GROUP = ["model_id", "split"]
 
 
+def usable(logits) -> "F.Column":
+    """Whether there are scores and all of them are numbers."""
+    z = F.col(logits) if isinstance(logits, str) else logits
+    return z.isNotNull() & ~F.exists(z, lambda x: F.isnan(x) | x.isNull()) & (F.size(z) > 0)
+
+
 def probabilities(logits) -> "F.Column":
-    """Max-shifted softmax; one logit z gives [1 - s, s]; NULL on NaN or empty."""
+    """Max-shifted softmax; one logit z gives [1 - s, s]; NULL on NaN or empty.
+
+    Largest value and total are repeated as arrays: named inside a lambda, they would be computed for every entry.
+    """
     z = F.col(logits) if isinstance(logits, str) else logits
-    m = F.array_max(z)
-    e = F.transform(z, lambda x: F.exp(x - m))
+    repeated = lambda value: F.array_repeat(value, F.size(z))
+    e = F.zip_with(z, repeated(F.array_max(z)), lambda x, m: F.exp(x - m))
     total = F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x)
     s = sigmoid(F.element_at(z, 1))
-    bad = F.exists(z, lambda x: F.isnan(x) | x.isNull()) | (F.size(z) == 0)
     return (
-        F.when(z.isNull() | bad, F.lit(None))
+        F.when(~usable(z), F.lit(None))
         .when(F.size(z) == 1, F.array(F.lit(1.0) - s, s))
-        .otherwise(F.transform(e, lambda x: x / total))
+        .otherwise(F.zip_with(e, repeated(total), lambda x, t: x / t))
     )
 
 
@@ -45,11 +53,9 @@ def classified(df: DataFrame) -> DataFrame:
 
     ``df`` must already hold one row per output (copies removed).
     """
-    return (
-        with_probabilities(df.where((F.col("task") == "classification") & F.col("label").isNotNull()))
-        .where(F.col("probs").isNotNull())
-        .withColumn("label_i", F.col("label").cast("int"))
-    )
+    # A filter on the probabilities themselves would compute them twice.
+    rows = df.where((F.col("task") == "classification") & F.col("label").isNotNull() & usable("logits"))
+    return with_probabilities(rows).withColumn("label_i", F.col("label").cast("int"))
 
 
 def logit_probabilities(df: DataFrame) -> DataFrame:

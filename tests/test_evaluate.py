@@ -1,7 +1,9 @@
-"""Class reports against counts by hand, on made-up outputs of models."""
+"""Probabilities and class reports against counts by hand, on made-up outputs of models."""
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from glasswing.operators import evaluate as E
@@ -40,3 +42,20 @@ def test_a_class_report_reads_its_rows_once(spark, tmp_path):
     outputs(spark, ("a", "test", 0, 0)).write.parquet(str(tmp_path / "outputs"))
     report = E.class_report(E.classified(spark.read.parquet(str(tmp_path / "outputs"))))
     assert report._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_probabilities_of_odd_scores(spark):
+    scores = {0: [1.0, 3.0, 3.0], 1: [0.0], 2: [], 3: None, 4: [1.0, None], 5: [math.nan, 1.0], 6: [1000.0, 0.0]}
+    rows = spark.createDataFrame([*scores.items()], "id int, logits array<double>")
+    found = {r["id"]: (r["probs"], r["predicted"]) for r in E.with_probabilities(rows).collect()}
+    e = math.exp(-2.0)
+    assert found == {0: ([e / (e + 1 + 1), 1 / (e + 1 + 1), 1 / (e + 1 + 1)], 1), 1: ([0.5, 0.5], 0), 6: ([1.0, 0.0], 0), **{i: (None, None) for i in (2, 3, 4, 5)}}
+    labelled = rows.selectExpr("*", "'classification' AS task", "CAST(id AS DOUBLE) AS label")
+    assert {r["id"] for r in E.classified(labelled).collect()} == {0, 1, 6}
+
+
+def test_probabilities_take_each_sum_once(spark):
+    """Inside a lambda, the largest score or the total would be computed for every entry."""
+    rows = spark.createDataFrame([([1.0, 2.0],)], "logits array<double>")
+    plan = rows.select(E.probabilities("logits"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_max(" in plan and "- array_max(" not in plan and "/ aggregate(" not in plan
