image_folder_ingest: decode each image once, in tasks of many files

Symptom: reading 12,000 small images took 17881 CPU seconds per GB of the image table, about half of it in Python.
Evidence: Spark reckons 4 MB for opening a file, so the read ran as 3000 tasks of four images, each with its own start of a Python function; and a first pass that should only name the class folders decoded every image too (47 s of task time).
Fix: names and sizes of the files now come from the listing, and one file per class folder is decoded to see that it holds images (all files of a folder only if that one doesn't). The read runs in tasks of about 256 files or 64 MB, so their number follows the data. Python hands on 16 images at a time instead of 64.
Effect: at 1 GB of input CPU 1777 -> 772 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 8727 -> 3082 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.44 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 1692 -> 855 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -6,6 +6,7 @@ files nor a very large one is a problem.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from glasswing.operators.text import EDGE_SPACE
 
 # Decoded pixels take four times the room of their bytes, so tasks hand them on in small batches.
-IMAGES_AT_ONCE = 64
+IMAGES_AT_ONCE = 16
+# Spark reckons 4 MB for opening a file, so by itself it gives a task only a few small images.  A task gets about so many bytes or files.
+TASK_BYTES, TASK_FILES = 64 << 20, 256
 REPLACED, ESCAPE = "�", "\x01"
+CLASS = r"([^/]+)/[^/]+$"
 
 
 def path_part(path: Column, pattern: str) -> Column:
@@ -25,6 +29,19 @@ def path_part(path: Column, pattern: str) -> Column:
     return F.regexp_extract(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), pattern, 1)
 
 
+def with_images(real: DataFrame, folders: dict[str, str]) -> set[str]:
+    """The class folders that hold an image, given the path of one file in each.
+
+    Conditions on paths choose the files before any is opened, so all files of a folder are decoded only if that one holds no image.
+    """
+    place = F.col("_metadata.file_path")
+    name = path_part(place, CLASS)
+    named = lambda chosen: {r["class_name"] for r in real.where(chosen).select(name.alias("class_name")).distinct().collect()}
+    shown = named(place.isin(*folders.values()))
+    rest = folders.keys() - shown
+    return shown | named(name.isin(*rest)) if rest else shown
+
+
 def planes(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
     """All red values row by row, then green, then blue, of interleaved blue-green-red(-alpha) or grey bytes."""
     pixels = np.frombuffer(data, np.uint8).reshape(height * width, channels)
@@ -38,12 +55,19 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
     image repeats its values and transparency is left out.  ``label`` counts the class folders of all splits in
     code-point order.  Files that don't hold an image are left out.
     """
-    files = spark.read.format("image").option("recursiveFileLookup", True).option("dropInvalid", True).load(path)
-    origin = F.col("image.origin")
-    found = files.select(
+    files = spark.read.format("image").option("recursiveFileLookup", True).load(path)
+    place, cores = F.col("_metadata.file_path"), spark.sparkContext.defaultParallelism
+    # Paths and sizes come from the listing, no file is opened for them.
+    folders = files.select(path_part(place, CLASS).alias("class_name"), place.alias("path"), "_metadata.file_size").coalesce(cores).groupBy(
+        "class_name").agg(F.min("path").alias("first"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")).collect()
+    total = lambda column: sum(r[column] for r in folders)
+    tasks = max(cores, math.ceil(total("files") / TASK_FILES), math.ceil(total("bytes") / TASK_BYTES))
+    # Files that hold no image have no height.
+    origin, real = F.col("image.origin"), files.where("image.height > 0")
+    found = real.select(
         path_part(origin, r"([^/]*)\.[^./]*$").cast("long").alias("image_id"), path_part(origin, r"([^/]+)/[^/]+/[^/]+$").alias("split"),
-        path_part(origin, r"([^/]+)/[^/]+$").alias("class_name"), "image.height", "image.width", "image.nChannels", "image.data",
-    )
+        path_part(origin, CLASS).alias("class_name"), "image.height", "image.width", "image.nChannels", "image.data",
+    ).coalesce(tasks)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, IMAGES_AT_ONCE) for b in batches for i in range(0, b.num_rows, IMAGES_AT_ONCE)):
@@ -55,8 +79,7 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], names=[*batch.schema.names[:5], "pixels"])
 
     images = found.mapInArrow(decoded, "image_id long, split string, class_name string, height int, width int, pixels array<int>")
-    # Names of folders only; no image is decoded for them.
-    classes = sorted(r["class_name"] for r in found.select("class_name").distinct().collect())
+    classes = sorted(with_images(real, {r["class_name"]: r["first"] for r in folders}))
     label = F.array_position(F.array(*map(F.lit, classes)).cast("array<string>"), F.col("class_name")) - 1
     return images.select("image_id", "split", "class_name", label.cast("int").alias("label"), "height", "width", "pixels")
 

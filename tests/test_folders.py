@@ -35,6 +35,28 @@ def test_images_keep_every_pixel(spark, tmp_path):
     assert found == want
 
 
+def test_labels_count_folders_that_hold_an_image(spark, tmp_path):
+    image, other = png(np.zeros((1, 1, 3), np.uint8), 2), b"not an image"
+    for name, files in {"ants": {"1.txt": other}, "bees": {"2.png": other, "3.png": image}, "cats": {"4.png": image}}.items():
+        (tmp_path / "train" / name).mkdir(parents=True)
+        for file, data in files.items():
+            (tmp_path / "train" / name / file).write_bytes(data)
+    assert {(r["image_id"], r["label"]) for r in read_images(spark, str(tmp_path)).collect()} == {(3, 0), (4, 1)}
+
+
+def test_small_images_share_tasks(spark, tmp_path):
+    (tmp_path / "train" / "ants").mkdir(parents=True)
+    for i in range(40):
+        (tmp_path / "train" / "ants" / f"{i}.png").write_bytes(png(np.full((2, 2, 3), i, np.uint8), 2))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        images = read_images(spark, str(tmp_path))
+        assert images.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert {r["image_id"]: r["pixels"] for r in images.collect()} == {i: [i] * 12 for i in range(40)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_lines_equal_a_plain_reader(spark, tmp_path):
     files = {
         "train/positive-1.txt": "  Très bien \r\n\n second\rthird still third\x0b\n".encode() + b"bad \xff\xfe byte\xe2\x82\n\xff\n",
